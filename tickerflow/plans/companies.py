@@ -39,3 +39,37 @@ def stale_company_check(spark: SparkSession, root: str, as_of=None) -> DataFrame
     else:
         instants = spark.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of"))
     return C.stale_check(profiles, instants)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the expected results of the jobs above.
+
+_VERSIONS = """
+SELECT * FROM company_profiles
+QUALIFY row_number() OVER (PARTITION BY stockSymbol, exchange, refresh_at ORDER BY list_pos DESC) = 1
+"""
+
+COMPANY_DIMENSION_FOLD_SQL = f"""
+WITH runs AS (SELECT DISTINCT refresh_at FROM company_profiles),
+v AS ({_VERSIONS}),
+k AS (SELECT stockSymbol, exchange, min(refresh_at) AS first_at FROM v GROUP BY ALL),
+pairs AS (SELECT r.refresh_at, k.stockSymbol, k.exchange FROM runs r JOIN k ON k.first_at <= r.refresh_at)
+SELECT p.refresh_at, p.stockSymbol, p.exchange, v.refresh_at AS source_refresh_at, v.list_pos AS source_list_pos,
+       v.refresh_at <> p.refresh_at AS carried
+FROM pairs p JOIN v ON v.stockSymbol = p.stockSymbol AND v.exchange = p.exchange AND v.refresh_at <= p.refresh_at
+QUALIFY row_number() OVER (PARTITION BY p.refresh_at, p.stockSymbol, p.exchange ORDER BY v.refresh_at DESC) = 1
+"""
+
+LISTING_CHANGES_SQL = """
+WITH runs AS (SELECT refresh_at, row_number() OVER (ORDER BY refresh_at) AS n FROM (SELECT DISTINCT refresh_at FROM company_profiles)),
+p AS (SELECT DISTINCT c.stockSymbol, c.exchange, r.n FROM company_profiles c JOIN runs r USING (refresh_at))
+SELECT cur.stockSymbol, cur.exchange, r.refresh_at, 'added' AS event
+FROM p cur JOIN runs r ON r.n = cur.n
+WHERE cur.n > 1 AND NOT EXISTS (SELECT 1 FROM p prev WHERE prev.n = cur.n - 1 AND prev.stockSymbol = cur.stockSymbol
+                                AND prev.exchange = cur.exchange)
+UNION ALL
+SELECT prev.stockSymbol, prev.exchange, r.refresh_at, 'dropped' AS event
+FROM p prev JOIN runs r ON r.n = prev.n + 1
+WHERE NOT EXISTS (SELECT 1 FROM p cur WHERE cur.n = prev.n + 1 AND cur.stockSymbol = prev.stockSymbol
+                  AND cur.exchange = prev.exchange)
+"""

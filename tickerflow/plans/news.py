@@ -12,6 +12,8 @@ from tickerflow.operators.companies import latest_dimension
 from tickerflow.operators.market import priced
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.functions import times as TM
+from tickerflow.functions.text import NON_WORD_PATTERN
+from tickerflow.plans.sqlparts import iso_market_date
 from tickerflow.schemas import ARTICLE_COLUMNS
 from tickerflow.sources.tables import read_table
 
@@ -120,3 +122,139 @@ def latest_vendor_news(spark: SparkSession, root: str, k: int = 20, equals: dict
 
 def vendor_news_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return V.tag_counts(read_table(spark, root, "vendor_news"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the expected results of the jobs above.
+
+_JSON_ARRAY = "json_valid(v) AND (CASE WHEN json_valid(v) THEN json_type(v) END) = 'ARRAY'"
+_PUB = ("CASE WHEN length(pubDate) >= 11 THEN strftime(try_strptime(substr(pubDate, 6, length(pubDate) - 11), "
+        "'%d %b %Y %H:%M:%S') - INTERVAL 7 HOUR, '%Y-%m-%dT%H:%M:%S') END")
+
+# Readable items of every article batch, with their row key and id.
+ITEMS_SQL = f"""
+WITH m AS (SELECT msg_id, decode(value) AS v FROM bus_messages WHERE topic = 'article'),
+arr AS (SELECT msg_id, v FROM m WHERE {_JSON_ARRAY}),
+it AS (SELECT msg_id, CAST(i + 1 AS INTEGER) AS item_pos, json_extract(v, '$[' || i || ']') AS item
+       FROM arr, range(CAST(json_array_length(v) AS BIGINT)) t(i)),
+f AS (SELECT msg_id, item_pos,
+             coalesce(json_extract_string(item, '$.content'), '') AS content,
+             coalesce(json_extract_string(item, '$.description'), '') AS description,
+             coalesce(json_extract_string(item, '$.link'), '') AS link,
+             coalesce(json_extract_string(item, '$.source'), '') AS source,
+             coalesce(json_extract_string(item, '$.title'), '') AS title,
+             coalesce(json_extract_string(item, '$.pubDate'), '') AS pubDate
+      FROM it)
+SELECT msg_id, item_pos, content, description, link, source, title, pubDate AS pubDate_raw, {_PUB} AS pubDate,
+       source || split_part(list_last(string_split(link, '-')), '.', 1) AS id
+FROM f
+"""
+
+# New rows: readable, id neither archived nor held by an earlier message; tagged.
+TAGGED_SQL = f"""
+WITH items AS (SELECT * FROM ({ITEMS_SQL}) WHERE pubDate IS NOT NULL),
+holders AS (SELECT id, min(msg_id) AS first_msg FROM (
+              SELECT id, msg_id FROM items UNION ALL SELECT id, -9223372036854775808 FROM article_archive)
+            GROUP BY id),
+new AS (SELECT i.* FROM items i JOIN holders h ON h.id = i.id AND h.first_msg = i.msg_id),
+dict AS (SELECT DISTINCT companyProfile.symbol AS ticker FROM company_profiles WHERE companyProfile.symbol IS NOT NULL),
+toks AS (SELECT msg_id, item_pos, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
+         FROM (SELECT msg_id, item_pos, string_split(regexp_replace(content, '{NON_WORD_PATTERN}', '', 'g'), ' ') AS t
+               FROM new)),
+tags AS (SELECT msg_id, item_pos, string_agg(tok, ' ' ORDER BY pos) AS tag
+         FROM toks WHERE tok IN (SELECT ticker FROM dict) GROUP BY ALL)
+SELECT new.*, coalesce(tags.tag, '') AS tag FROM new LEFT JOIN tags USING (msg_id, item_pos)
+"""
+
+ARTICLE_INGEST_SQL = f"""
+SELECT tag, content, description, link, source, title, pubDate, id FROM ({TAGGED_SQL})
+"""
+
+ARTICLE_LISTING_SQL = f"""
+SELECT tag, content, description, link, source, title, pubDate, id, count(*) OVER () AS total FROM ({TAGGED_SQL})
+"""
+
+MENTIONS_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_id, item_pos) AS rk FROM ({TAGGED_SQL})),
+e AS (SELECT *, unnest(string_split(tag, ' ')) AS tok, generate_subscripts(string_split(tag, ' '), 1) AS occ FROM t)
+SELECT id || '-' || rk || '-' || occ AS mention_id, id, tok AS tag, description, link, source, title, pubDate,
+       CAST(occ AS INTEGER) AS occurrence
+FROM e WHERE tok <> ''
+"""
+
+ARTICLE_MENTIONS_SQL = MENTIONS_SQL
+
+ARTICLE_QUARANTINE_SQL = f"""
+WITH m AS (SELECT msg_id, decode(value) AS v FROM bus_messages WHERE topic = 'article')
+SELECT msg_id, CAST(NULL AS INTEGER) AS item_pos, 'bad_json' AS reason, v AS raw, CAST(NULL AS VARCHAR) AS link
+FROM m WHERE NOT ({_JSON_ARRAY})
+UNION ALL
+SELECT msg_id, item_pos, 'bad_pubdate' AS reason, pubDate_raw AS raw, link FROM ({ITEMS_SQL}) WHERE pubDate IS NULL
+"""
+
+ARCHIVE_GROWTH_SQL = f"""
+WITH m AS (SELECT msg_id, decode(value) AS v FROM bus_messages WHERE topic = 'article'),
+sizes AS (SELECT msg_id, CAST(json_array_length(v) AS BIGINT) AS n_items FROM m WHERE {_JSON_ARRAY}),
+added AS (SELECT msg_id, count(*) AS n_new FROM ({TAGGED_SQL}) GROUP BY msg_id),
+per AS (SELECT s.msg_id, s.n_items, coalesce(a.n_new, 0) AS n_new FROM sizes s LEFT JOIN added a USING (msg_id))
+SELECT msg_id, n_items, n_new,
+       CAST((SELECT count(*) FROM article_archive) + sum(n_new) OVER (ORDER BY msg_id) AS BIGINT) AS archive_rows
+FROM per
+"""
+
+ARCHIVE_DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS n_rows, count(DISTINCT (id, content, description, link, source, title, pubDate)) AS n_versions,
+       count(DISTINCT link) AS n_links
+FROM article_archive GROUP BY id HAVING count(*) > 1
+"""
+
+TICKER_MENTIONS_DAILY_SQL = f"""
+SELECT tag, {iso_market_date('pubDate')} AS pub_date, count(*) AS n_mentions, count(DISTINCT id) AS n_articles
+FROM ({MENTIONS_SQL}) GROUP BY ALL
+"""
+
+TOP_MENTIONED_TICKERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_mentions DESC, tag) AS INTEGER) AS rank, tag, n_mentions, n_articles
+FROM (SELECT tag, count(*) AS n_mentions, count(DISTINCT id) AS n_articles FROM ({MENTIONS_SQL}) GROUP BY tag)
+QUALIFY rank <= 10
+"""
+
+CO_MENTION_PAIRS_SQL = f"""
+WITH s AS (SELECT DISTINCT id, unnest(string_split(tag, ' ')) AS t FROM ({TAGGED_SQL})),
+s2 AS (SELECT * FROM s WHERE t <> '')
+SELECT a.t AS ticker_a, b.t AS ticker_b, count(*) AS n_articles
+FROM s2 a JOIN s2 b ON a.id = b.id AND a.t < b.t GROUP BY ALL
+"""
+
+ARTICLES_PER_SOURCE_DAILY_SQL = f"""
+SELECT source, {iso_market_date('pubDate')} AS pub_date, count(*) AS n_articles,
+       count(*) FILTER (WHERE tag <> '') AS n_tagged,
+       avg(CAST(len(list_filter(string_split(tag, ' '), lambda x: x <> '')) AS DOUBLE)) AS avg_tags
+FROM ({TAGGED_SQL}) GROUP BY ALL
+"""
+
+MENTION_SECTOR_DAILY_SQL = f"""
+WITH v AS (SELECT * FROM company_profiles
+           QUALIFY row_number() OVER (PARTITION BY stockSymbol, exchange ORDER BY refresh_at DESC, list_pos DESC) = 1),
+sec AS (SELECT companyProfile.symbol AS sym, arg_min(companyProfile.sector, (exchange, stockSymbol)) AS sector
+        FROM v WHERE companyProfile.symbol IS NOT NULL GROUP BY 1)
+SELECT coalesce(sec.sector, 'undefined') AS sector, {iso_market_date('m.pubDate')} AS pub_date,
+       count(*) AS n_mentions, count(DISTINCT m.tag) AS n_tickers
+FROM ({MENTIONS_SQL}) m LEFT JOIN sec ON sec.sym = m.tag GROUP BY ALL
+"""
+
+FILTER_VENDOR_NEWS_SQL = """
+SELECT * FROM vendor_news WHERE newsGroup = 'company_news' AND locale = 'VN'
+"""
+
+LATEST_VENDOR_NEWS_SQL = """
+SELECT *, CAST(row_number() OVER (ORDER BY newsDate DESC, newsTime DESC NULLS LAST, newsId DESC) AS INTEGER) AS rank
+FROM vendor_news WHERE newsGroup = 'company_news' AND locale = 'VN'
+QUALIFY rank <= 20
+"""
+
+VENDOR_NEWS_TAG_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT newsId, newsDate, newsGroup, unnest(tagCodes) AS tag FROM vendor_news)
+SELECT tag, newsDate, count(*) AS n_items, count(*) FILTER (WHERE newsGroup = 'company_news') AS n_company_news
+FROM t WHERE tag IS NOT NULL GROUP BY ALL
+"""

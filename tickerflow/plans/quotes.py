@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import market as M
+from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date, stamp_iso, utc
 from tickerflow.operators.quotes import clean_quotes
-from tickerflow.schemas import CLEAN_QUOTE_NAMES
+from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
 from tickerflow.sources.tables import read_table
 
 
@@ -71,3 +72,174 @@ def index_group_quotes(spark: SparkSession, root: str, group: str = "TOP30") ->
 
 def foreign_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.foreign_net_flow_daily(read_table(spark, root, "board_snapshots"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the expected results of the jobs above.
+
+_STRING_COLS = ["stockSymbol", "exchange", "session", "stockType"]
+_COMPANY_STRINGS = ["subsectorcode", "industryname", "supersector", "sector", "subsector"]
+
+
+def _clean_select() -> str:
+    parts = []
+    for name, type_ in CLEAN_QUOTE_COLUMNS:
+        if name == "time_stamp":
+            parts.append(f"{stamp_iso('snapshot_stamp')} AS time_stamp")
+        elif name in _STRING_COLS:
+            parts.append(f"coalesce({name}, 'undefined') AS {name}")
+        elif name in _COMPANY_STRINGS:
+            parts.append(f"coalesce(p.{name}, 'undefined') AS {name}")
+        elif name in ("sharesoutstanding", "marketcap"):
+            parts.append(f"{dbl0('s.' + name)} AS {name}")
+        elif name in ("chartercapital", "issueshare", "firstprice"):
+            parts.append(f"{dbl0('p.' + name)} AS {name}")
+        elif name == "numberofemployee":
+            parts.append(f"{lng0('p.' + name)} AS {name}")
+        elif type_ == "double":
+            parts.append(f"{dbl0(name)} AS {name}")
+        else:
+            parts.append(f"{lng0(name)} AS {name}")
+    return ",\n       ".join(parts)
+
+
+# Clean rows with their fetch time and whether a company version matched.
+CLEAN_ROWS_SQL = f"""
+WITH raw AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM board_snapshots),
+r AS (SELECT *, row_number() OVER () AS rid FROM raw),
+cp AS (SELECT * FROM company_profiles
+       QUALIFY row_number() OVER (PARTITION BY stockSymbol, exchange, refresh_at ORDER BY list_pos DESC) = 1),
+m AS (SELECT r.*, cp.companyProfile AS p, cp.companyStatistics AS s, cp.refresh_at AS v_ref
+      FROM r LEFT JOIN cp ON cp.stockSymbol = r.stockSymbol AND cp.exchange = r.exchange
+                          AND cp.refresh_at <= r.fetched_at
+      QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY cp.refresh_at DESC NULLS LAST) = 1)
+SELECT {_clean_select()},
+       request_exchange, fetched_at, v_ref IS NOT NULL AS company_matched
+FROM m
+"""
+
+CLEAN_BOARD_QUOTES_SQL = f"""
+SELECT * EXCLUDE (fetched_at, company_matched) FROM ({CLEAN_ROWS_SQL})
+"""
+
+_PRICED = f"SELECT *, {market_date('fetched_at')} AS market_date FROM ({CLEAN_ROWS_SQL}) WHERE matchedPrice > 0"
+
+DAILY_SYMBOL_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT stockSymbol, exchange, market_date,
+         arg_min(matchedPrice, (fetched_at, matchedPrice)) AS open,
+         max(matchedPrice) AS high, min(matchedPrice) AS low,
+         arg_max(matchedPrice, (fetched_at, matchedPrice)) AS close,
+         arg_max(refPrice, (fetched_at, matchedPrice)) AS ref_price,
+         max(nmTotalTradedQty) AS traded_qty, count(DISTINCT time_stamp) AS n_snapshots
+  FROM ({_PRICED}) GROUP BY ALL)
+SELECT stockSymbol, exchange, market_date, open, high, low, close, ref_price,
+       CASE WHEN ref_price <> 0 THEN (close - ref_price) / ref_price * 100 END AS change_pct,
+       traded_qty, n_snapshots
+FROM b
+"""
+
+MINUTE_BARS_SQL = f"""
+SELECT stockSymbol, exchange, date_trunc('minute', {utc('fetched_at')}) AS minute,
+       arg_min(matchedPrice, (fetched_at, matchedPrice)) AS open,
+       max(matchedPrice) AS high, min(matchedPrice) AS low,
+       arg_max(matchedPrice, (fetched_at, matchedPrice)) AS close,
+       max(nmTotalTradedQty) AS traded_qty, count(*) AS n_rows
+FROM ({_PRICED}) GROUP BY ALL
+"""
+
+SPREAD_STATS_DAILY_SQL = f"""
+WITH s AS (
+  SELECT stockSymbol, exchange, {iso_market_date('time_stamp')} AS market_date,
+         (best1Offer - best1Bid) / ((best1Offer + best1Bid) / 2) AS rel_spread, best1Offer - best1Bid AS tick
+  FROM ({CLEAN_ROWS_SQL}) WHERE best1Bid > 0 AND best1Offer > 0 AND best1Offer >= best1Bid)
+SELECT stockSymbol, exchange, market_date, count(*) AS n_rows, avg(rel_spread) AS avg_spread,
+       min(rel_spread) AS min_spread, max(rel_spread) AS max_spread, avg(tick) AS avg_tick_spread
+FROM s GROUP BY ALL
+"""
+
+PRICE_LIMIT_HITS_SQL = f"""
+WITH k AS (
+  SELECT stockSymbol, exchange, market_date, fetched_at, 'ceiling' AS kind FROM ({_PRICED})
+  WHERE ceiling > 0 AND matchedPrice >= ceiling
+  UNION ALL
+  SELECT stockSymbol, exchange, market_date, fetched_at, 'floor' AS kind FROM ({_PRICED})
+  WHERE floor > 0 AND matchedPrice <= floor)
+SELECT stockSymbol, exchange, market_date, kind, min(fetched_at) AS first_at, count(*) AS n_rows
+FROM k GROUP BY ALL
+"""
+
+MARKET_BREADTH_SQL = f"""
+SELECT request_exchange, time_stamp,
+       count(*) FILTER (WHERE priceChange > 0) AS advancers,
+       count(*) FILTER (WHERE priceChange < 0) AS decliners,
+       count(*) FILTER (WHERE priceChange = 0) AS unchanged,
+       count(*) AS n_rows
+FROM ({CLEAN_ROWS_SQL}) WHERE matchedPrice > 0 GROUP BY ALL
+"""
+
+ORDER_BOOK_IMBALANCE_DAILY_SQL = f"""
+WITH r AS (
+  SELECT stockSymbol, exchange, {iso_market_date('time_stamp')} AS market_date,
+         best1BidVol + best2BidVol + best3BidVol AS bid, best1OfferVol + best2OfferVol + best3OfferVol AS offer
+  FROM ({CLEAN_ROWS_SQL})),
+i AS (SELECT *, (bid - offer) / (bid + offer) AS imbalance FROM r WHERE bid + offer <> 0)
+SELECT stockSymbol, exchange, market_date, count(*) AS n_rows, avg(imbalance) AS avg_imbalance,
+       avg(CASE WHEN imbalance > 0 THEN 1.0 ELSE 0.0 END) AS share_bid_heavy
+FROM i GROUP BY ALL
+"""
+
+UNMATCHED_QUOTE_SYMBOLS_SQL = f"""
+SELECT stockSymbol, exchange, count(*) AS n_rows, min(time_stamp) AS first_stamp, max(time_stamp) AS last_stamp
+FROM ({CLEAN_ROWS_SQL}) WHERE NOT company_matched GROUP BY ALL
+"""
+
+INDEX_GROUP_QUOTES_SQL = f"""
+SELECT 'TOP30' AS group_code, q.* EXCLUDE (fetched_at, company_matched)
+FROM ({CLEAN_ROWS_SQL}) q
+WHERE EXISTS (SELECT 1 FROM index_members m
+              WHERE m.group_code = 'TOP30' AND m.stockSymbol = q.stockSymbol AND m.exchange = q.exchange
+                AND m.valid_from <= {iso_market_date('q.time_stamp')}
+                AND (m.valid_to IS NULL OR m.valid_to >= {iso_market_date('q.time_stamp')}))
+"""
+
+FOREIGN_NET_FLOW_DAILY_SQL = f"""
+WITH r AS (
+  SELECT stockSymbol, coalesce(exchange, 'undefined') AS exchange, {market_date('fetched_at')} AS market_date,
+         fetched_at, {lng0('buyForeignQtty')} AS buy_qty, {lng0('sellForeignQtty')} AS sell_qty,
+         {dbl0('buyForeignValue')} AS buy_value, {dbl0('sellForeignValue')} AS sell_value
+  FROM board_snapshots WHERE stockSymbol IS NOT NULL),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY stockSymbol, exchange, market_date
+                                                  ORDER BY fetched_at DESC, buy_value DESC, sell_value DESC,
+                                                           buy_qty DESC, sell_qty DESC) = 1)
+SELECT stockSymbol, exchange, market_date, buy_qty, sell_qty, buy_value, sell_value, buy_value - sell_value AS net_value
+FROM l
+"""
+
+_DAILY_WITH_SECTOR = f"""
+  SELECT stockSymbol, exchange, market_date,
+         arg_max(matchedPrice, (fetched_at, matchedPrice)) AS close,
+         arg_max(refPrice, (fetched_at, matchedPrice)) AS ref_price,
+         arg_max(sector, (fetched_at, matchedPrice)) AS sector,
+         arg_max(marketcap, (fetched_at, matchedPrice)) AS marketcap
+  FROM ({_PRICED}) GROUP BY ALL
+"""
+
+SECTOR_DAILY_PERFORMANCE_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN ref_price <> 0 THEN (close - ref_price) / ref_price * 100 END AS change_pct
+           FROM ({_DAILY_WITH_SECTOR}))
+SELECT sector, market_date, count(*) AS n_symbols, avg(change_pct) AS avg_change_pct,
+       sum(marketcap * change_pct) FILTER (WHERE marketcap > 0) / sum(marketcap) FILTER (WHERE marketcap > 0)
+         AS cap_weighted_change_pct
+FROM d WHERE change_pct IS NOT NULL GROUP BY ALL
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN ref_price <> 0 THEN (close - ref_price) / ref_price * 100 END AS change_pct
+           FROM ({_DAILY_WITH_SECTOR}))
+SELECT exchange, market_date,
+       CAST(row_number() OVER (PARTITION BY exchange, market_date ORDER BY change_pct DESC, stockSymbol) AS INTEGER)
+         AS rank, stockSymbol, change_pct, close, ref_price
+FROM d WHERE change_pct IS NOT NULL
+QUALIFY rank <= 10
+"""
