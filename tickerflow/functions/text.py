@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -100,6 +102,11 @@ def paragraph_text(page: str | None) -> str | None:
     return "".join(parser.parts)
 
 
+# The page parser runs inside Python workers; ship this small module with the
+# task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(StringType())
 def paragraph_text_udf(pages: pd.Series) -> pd.Series:
     """Vectorised wrapper of :func:`paragraph_text` for a page column."""
