@@ -40,6 +40,8 @@ def _norm_value(v):
             return ts.isoformat()
         except (ValueError, TypeError):
             return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm_value(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, bool):

@@ -168,3 +168,12 @@ def listing_changes(profiles: DataFrame) -> DataFrame:
     return (added.where(F.col("refresh_no") >= 2).unionByName(dropped)
             .join(F.broadcast(runs), "refresh_no")
             .select(*KEY, "refresh_at", "event"))
+
+
+def merge_companies(fresh: DataFrame, previous: DataFrame) -> DataFrame:
+    """Whole-row upsert of the dimension: fresh rows win (even where null), old-only keys stay.
+
+    Nothing is deleted: keys absent from the fresh listing are carried forward.
+    """
+    carried = previous.join(fresh.select(*KEY), KEY, "left_anti")
+    return fresh.unionByName(carried.select(*fresh.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import companies as C
+from tickerflow.schemas import COMPANY_PROFILE_FIELDS, COMPANY_STATISTICS_FIELDS
 from tickerflow.sources.tables import read_table
 
 
@@ -73,3 +74,46 @@ FROM p prev JOIN runs r ON r.n = prev.n + 1
 WHERE NOT EXISTS (SELECT 1 FROM p cur WHERE cur.n = prev.n + 1 AND cur.stockSymbol = prev.stockSymbol
                   AND cur.exchange = prev.exchange)
 """
+
+STALE_COMPANY_CHECK_SQL = """
+WITH a AS (SELECT max(fetched_at) AS as_of FROM board_snapshots),
+l AS (SELECT a.as_of, max(c.refresh_at) AS latest_refresh_at FROM a LEFT JOIN company_profiles c
+      ON c.refresh_at <= a.as_of GROUP BY a.as_of),
+e AS (SELECT *, CAST(CAST(make_timestamp(epoch_us(latest_refresh_at) + 25200000000) AS DATE) AS TIMESTAMP)
+                + INTERVAL 86399 SECOND AS expiry FROM l)
+SELECT as_of, latest_refresh_at, strftime(expiry, '%Y-%m-%dT%H:%M:%S') AS expires_at,
+       latest_refresh_at IS NULL OR make_timestamp(epoch_us(as_of) + 25200000000) > expiry AS stale
+FROM e
+"""
+
+COMPANY_REFRESH_SQL = """
+WITH v AS (SELECT * FROM company_profiles
+           QUALIFY row_number() OVER (PARTITION BY stockSymbol, exchange ORDER BY refresh_at DESC, list_pos DESC) = 1),
+last AS (SELECT max(refresh_at) AS r FROM company_profiles),
+e AS (SELECT CAST(CAST(make_timestamp(epoch_us(r) + 25200000000) AS DATE) AS TIMESTAMP) + INTERVAL 86399 SECOND AS x
+      FROM last)
+SELECT stockSymbol, exchange, refresh_at AS source_refresh_at, list_pos AS source_list_pos,
+       companyProfile, companyStatistics, refresh_at <> (SELECT r FROM last) AS carried,
+       strftime((SELECT x FROM e), '%Y-%m-%dT%H:%M:%S') AS expires_at
+FROM v
+"""
+
+
+def _changed_fields_sql() -> str:
+    def leaves(struct: str, fields: list[str]) -> str:
+        items = ", ".join(f"CASE WHEN p.{struct}.{f} IS DISTINCT FROM c.{struct}.{f} THEN '{struct}.{f}' END"
+                          for f in fields)
+        return (f"CASE WHEN p.{struct} IS NULL AND c.{struct} IS NULL THEN []::VARCHAR[] "
+                f"WHEN p.{struct} IS NULL OR c.{struct} IS NULL THEN ['{struct}'] "
+                f"ELSE list_filter([{items}], lambda x: x IS NOT NULL) END")
+    return (f"list_sort(list_concat({leaves('companyProfile', COMPANY_PROFILE_FIELDS)}, "
+            f"{leaves('companyStatistics', COMPANY_STATISTICS_FIELDS)}))")
+
+
+COMPANY_CHANGES_SQL = f"""
+WITH v AS ({_VERSIONS}),
+o AS (SELECT *, lag(refresh_at) OVER (PARTITION BY stockSymbol, exchange ORDER BY refresh_at) AS prev_refresh_at FROM v),
+j AS (SELECT c.stockSymbol, c.exchange, c.prev_refresh_at, c.refresh_at, {_changed_fields_sql()} AS changed_fields
+      FROM o c JOIN v p ON p.stockSymbol = c.stockSymbol AND p.exchange = c.exchange AND p.refresh_at = c.prev_refresh_at)
+SELECT * FROM j WHERE len(changed_fields) > 0
+"""

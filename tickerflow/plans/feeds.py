@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import times as TM
 from tickerflow.operators import feeds as FD
+from tickerflow.plans.sqlparts import market_date
 from tickerflow.sources.tables import read_table
 
 
@@ -27,3 +28,14 @@ def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return per_url.groupBy("fetch_date").agg(
         F.sum("n").alias("n_fetches"), F.sum("ok").alias("n_ok"), (F.sum("n") - F.sum("ok")).alias("n_failed"),
         F.count(F.lit(1)).alias("n_urls"), F.count(F.when(F.col("n") > 1, 1)).alias("n_refetched"))
+
+
+# Reference SQL (DuckDB) stating the expected result of page_fetch_health.
+PAGE_FETCH_HEALTH_SQL = f"""
+WITH u AS (SELECT {market_date('fetched_at')} AS fetch_date, url, count(*) AS n,
+                  count(*) FILTER (WHERE status = 200) AS ok
+           FROM article_pages GROUP BY ALL)
+SELECT fetch_date, sum(n)::BIGINT AS n_fetches, sum(ok)::BIGINT AS n_ok, (sum(n) - sum(ok))::BIGINT AS n_failed,
+       count(*) AS n_urls, count(*) FILTER (WHERE n > 1) AS n_refetched
+FROM u GROUP BY fetch_date
+"""
