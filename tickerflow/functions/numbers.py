@@ -38,9 +38,11 @@ def read_long(text: Column) -> Column:
 
 
 def double_or_zero(text: Column) -> Column:
-    """``read_double`` with unreadable, null or NaN values replaced by 0.0."""
-    value = read_double(text)
-    return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
+    """``read_double`` with unreadable or null values replaced by 0.0.
+
+    Text matching the number pattern never reads as NaN, so no NaN test is needed.
+    """
+    return F.coalesce(read_double(text), F.lit(0.0))
 
 
 def long_or_zero(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions import numbers as N
 from tickerflow.functions import times as TM
 from tickerflow.operators.configs import board_configs
+from tickerflow.operators.quotes import distinct_deliveries
 from tickerflow.schemas import BOARD_PAYLOAD_FIELDS, BOARD_TEXT_FIELDS
 
 SNAPSHOT = ["request_exchange", "snapshot_stamp"]
@@ -32,8 +33,7 @@ def landed_rows(raw: DataFrame) -> DataFrame:
 
     Adds ``market_date`` for the partition layout.
     """
-    kept = in_trading_hours(raw)
-    distinct = kept.dropDuplicates([c for c in kept.columns if c != "landed_at"])
+    distinct = distinct_deliveries(in_trading_hours(raw))
     return distinct.withColumn("market_date", TM.market_date(F.col("fetched_at")))
 
 
@@ -50,24 +50,19 @@ def snapshot_pointers(landed: DataFrame, configs: DataFrame) -> DataFrame:
 def quote_field_quality(raw: DataFrame) -> DataFrame:
     """Per payload field: rows, nulls, blanks and (numeric fields) unreadable values.
 
-    One pass computes every count as a column of a single aggregate row, which
-    is then unpivoted to one row per field.
+    Each row is unpivoted to (field, value) pairs inside the scan stage and
+    counted per field; partial aggregation collapses the pairs to 66 rows per
+    task before anything is shuffled.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, name in enumerate(BOARD_PAYLOAD_FIELDS):
-        c = F.col(name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.count(F.when(c == "", 1)).alias(f"b{i}"))
-        if name in BOARD_TEXT_FIELDS:
-            aggs.append(F.lit(0).cast("bigint").alias(f"u{i}"))
-        else:
-            aggs.append(F.count(F.when((c != "") & ~N.is_number(c), 1)).alias(f"u{i}"))
-    row = raw.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"n{i}").alias("n_null"),
-                                 F.col(f"b{i}").alias("n_blank"), F.col(f"u{i}").alias("n_unreadable"))
-                        for i, name in enumerate(BOARD_PAYLOAD_FIELDS)])
-    return (row.select("n_rows", F.inline(entries))
-            .select("field", "n_rows", "n_null", "n_blank", "n_unreadable"))
+    entries = F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("v")) for n in BOARD_PAYLOAD_FIELDS])
+    text_fields = F.array(*[F.lit(n) for n in BOARD_TEXT_FIELDS])
+    v = F.col("v")
+    unreadable = (v != "") & ~N.is_number(v) & ~F.array_contains(text_fields, F.col("field"))
+    return (raw.select(F.inline(entries)).groupBy("field").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(v.isNull(), 1)).alias("n_null"),
+        F.count(F.when(v == "", 1)).alias("n_blank"),
+        F.count(F.when(unreadable, 1)).alias("n_unreadable")))
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
@@ -83,11 +78,11 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Snapshots delivered more than once: rows equal in every column but ``landed_at``.
 
-    Rows are first counted per distinct delivery (grouping on all payload
-    columns, so no single snapshot key is hot), then per snapshot.
+    Rows are hash-partitioned by snapshot once; deliveries and then snapshots
+    are counted inside those partitions without another exchange.
     """
     delivery_cols = [c for c in raw.columns if c != "landed_at"]
-    per_delivery = raw.groupBy(*delivery_cols).agg(F.count(F.lit(1)).alias("cnt"),
+    per_delivery = raw.repartition(*SNAPSHOT).groupBy(*delivery_cols).agg(F.count(F.lit(1)).alias("cnt"),
                                                    F.max("landed_at").alias("last_landed_at"))
     per_snapshot = per_delivery.groupBy(*SNAPSHOT).agg(
         F.sum("cnt").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),

@@ -21,12 +21,26 @@ KEY = ["stockSymbol", "exchange"]
 
 
 def company_versions(profiles: DataFrame) -> DataFrame:
-    """One row per (stockSymbol, exchange, refresh_at): the listing row with the greatest list_pos."""
+    """One row per (stockSymbol, exchange, refresh_at): the listing row with the greatest list_pos.
+
+    Project ``profiles`` to the struct fields a job needs before calling this:
+    the aggregate carries whole structs, which stops nested-field pruning at
+    the scan.
+    """
     latest = F.max_by(F.struct("list_pos", "fetched_at", "companyProfile", "companyStatistics"), "list_pos")
     return (profiles.groupBy(*KEY, "refresh_at").agg(latest.alias("v"))
             .select(*KEY, "refresh_at", "v.list_pos", "v.fetched_at", "v.companyProfile", "v.companyStatistics"))
 
 
+def pruned_profiles(profiles: DataFrame, profile_fields: list[str], statistics_fields: list[str]) -> DataFrame:
+    """``profiles`` with only the named struct fields kept (a null struct stays null)."""
+    def keep(struct: str, fields: list[str]):
+        c = F.col(struct)
+        return F.when(c.isNotNull(), F.struct(*[c[f].alias(f) for f in fields])).alias(struct)
+    return profiles.select(*KEY, "refresh_at", "list_pos", "fetched_at",
+                           keep("companyProfile", profile_fields), keep("companyStatistics", statistics_fields))
+
+
 def refresh_runs(profiles: DataFrame) -> DataFrame:
     """Distinct refresh instants with their 1-based order ``refresh_no``.
 

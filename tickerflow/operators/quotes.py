@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions import numbers as N
 from tickerflow.functions import times as TM
-from tickerflow.operators.companies import KEY, company_versions, enrichment_attributes, with_validity
+from tickerflow.operators.companies import (KEY, company_versions, enrichment_attributes, pruned_profiles,
+                                             with_validity)
 from tickerflow.operators.joins import broadcast_if_small
 from tickerflow.schemas import (CLEAN_QUOTE_NAMES, COMPANY_DOUBLE_PROFILE, COMPANY_DOUBLE_STATISTICS,
                                 COMPANY_LONG_PROFILE, COMPANY_STRING, QUOTE_DOUBLE, QUOTE_LONG, QUOTE_STRING)
@@ -25,14 +26,29 @@ COMPANY_DEFAULTS = {**{c: "undefined" for c in COMPANY_STRING},
                     **{c: 0 for c in COMPANY_LONG_PROFILE}}
 
 
+SNAPSHOT_KEY = ["request_exchange", "snapshot_stamp"]
+
+
 def distinct_deliveries(raw: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column except ``landed_at`` (nulls equal)."""
-    return raw.dropDuplicates([c for c in raw.columns if c != "landed_at"])
+    """Collapse rows equal in every column except ``landed_at`` (nulls equal).
+
+    Copies of a delivery always share their snapshot, so rows are first
+    hash-partitioned by (request_exchange, snapshot_stamp): that one shuffle
+    already satisfies the full-row deduplication, which then runs in every
+    partition without a second exchange. A snapshot holds one poll of the
+    board, so no partition can grow beyond one poll's rows per snapshot.
+    """
+    keys = [c for c in raw.columns if c != "landed_at"]
+    if all(k in raw.columns for k in SNAPSHOT_KEY):
+        raw = raw.repartition(*SNAPSHOT_KEY)
+    return raw.dropDuplicates(keys)
 
 
 def company_lookup(profiles: DataFrame) -> DataFrame:
     """Parsed company attributes per version, valid from ``refresh_at`` until ``valid_to``."""
-    versions = with_validity(company_versions(profiles))
+    needed = pruned_profiles(profiles, COMPANY_STRING + COMPANY_DOUBLE_PROFILE + COMPANY_LONG_PROFILE,
+                             COMPANY_DOUBLE_STATISTICS)
+    versions = with_validity(company_versions(needed))
     return versions.select(*KEY, "refresh_at", "valid_to",
                            *enrichment_attributes(F.col("companyProfile"), F.col("companyStatistics")))
 
