@@ -17,7 +17,7 @@ from tickerflow.functions import times as TM
 from tickerflow.operators.companies import (KEY, company_versions, enrichment_attributes, pruned_profiles,
                                              with_validity)
 from tickerflow.operators.joins import broadcast_if_small
-from tickerflow.schemas import (CLEAN_QUOTE_NAMES, COMPANY_DOUBLE_PROFILE, COMPANY_DOUBLE_STATISTICS,
+from tickerflow.schemas import (BOARD_PAYLOAD_FIELDS, CLEAN_QUOTE_NAMES, COMPANY_DOUBLE_PROFILE, COMPANY_DOUBLE_STATISTICS,
                                 COMPANY_LONG_PROFILE, COMPANY_STRING, QUOTE_DOUBLE, QUOTE_LONG, QUOTE_STRING)
 
 COMPANY_COLUMNS = COMPANY_STRING + COMPANY_DOUBLE_PROFILE + COMPANY_LONG_PROFILE + COMPANY_DOUBLE_STATISTICS
@@ -105,10 +105,10 @@ def attach_company(quotes: DataFrame, profiles: DataFrame, ts_col: str = "fetche
 def type_quote_fields(raw: DataFrame) -> DataFrame:
     """Typed board fields with defaults: strings null -> 'undefined', numbers unreadable -> 0.
 
-    Keeps the control columns (request_exchange, snapshot_stamp, fetched_at,
-    landed_at when present) next to the typed quote fields.
+    Keeps every non-payload column (request_exchange, snapshot_stamp,
+    fetched_at, landed_at, ...) next to the typed quote fields.
     """
-    control = [c for c in ("request_exchange", "snapshot_stamp", "fetched_at", "landed_at") if c in raw.columns]
+    control = [c for c in raw.columns if c not in BOARD_PAYLOAD_FIELDS]
     typed = ([F.coalesce(F.col(c), F.lit("undefined")).alias(c) for c in QUOTE_STRING]
              + [N.double_or_zero(F.col(c)).alias(c) for c in QUOTE_DOUBLE]
              + [N.long_or_zero(F.col(c)).alias(c) for c in QUOTE_LONG])

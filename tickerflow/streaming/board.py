@@ -7,16 +7,17 @@ to the checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.functions import times as TM
 from tickerflow.operators.market import price_limit_rows
-from tickerflow.operators.quotes import distinct_deliveries, type_quote_fields
+from tickerflow.operators.quotes import type_quote_fields
 from tickerflow.schemas import BOARD_SNAPSHOTS
 from tickerflow.sinks.files import overwrite_partitions, read_or_empty
-from tickerflow.streaming.sources import run_available, table_stream
+from tickerflow.streaming.sources import run_available, spread, table_stream
 
 BATCH = "batch_id"
 ALERT_KEY = ["stockSymbol", "exchange", "market_date", "kind"]
@@ -33,6 +34,18 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return typed
 
 
+def delivery_id(raw: DataFrame):
+    """SHA-256 of a raw row without its arrival time: copies of one delivery share it."""
+    cols = [c for c in raw.columns if c != "landed_at"]
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
+def narrow_rows(raw: DataFrame) -> DataFrame:
+    """What bars need from a raw row: its delivery id, clean symbol keys, fetch time, price and quantity."""
+    typed = typed_rows(raw.withColumn("delivery_id", delivery_id(raw)))
+    return typed.select("delivery_id", "stockSymbol", "exchange", "fetched_at", "matchedPrice", "nmTotalTradedQty")
+
+
 class PriceLimitAlerts:
     """foreachBatch body: alert once per symbol, market date and kind, on the first arrival."""
 
@@ -41,7 +54,7 @@ class PriceLimitAlerts:
         self.root = state_root.rstrip("/")
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        rows = price_limit_rows(typed_rows(raw))
+        rows = price_limit_rows(typed_rows(spread(raw)))
         first = (rows.groupBy(*ALERT_KEY)
                  .agg(F.min_by("fetched_at", F.struct("landed_at", "fetched_at")).alias("alert_fetched_at")))
         alerted = read_or_empty(self.spark, f"{self.root}/alerts", _ALERTS).where(F.col(BATCH) != batch_id)
@@ -60,7 +73,11 @@ def stored_alerts(spark: SparkSession, state_root: str) -> DataFrame:
     return read_or_empty(spark, f"{state_root}/alerts", _ALERTS).drop(BATCH)
 
 
-_ONTIME = T.StructType(BOARD_SNAPSHOTS.fields + [T.StructField(BATCH, T.LongType())])
+_ONTIME = T.StructType([T.StructField("delivery_id", T.StringType()), T.StructField("stockSymbol", T.StringType()),
+                        T.StructField("exchange", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+                        T.StructField("matchedPrice", T.DoubleType()), T.StructField("nmTotalTradedQty", T.LongType()),
+                        T.StructField(BATCH, T.LongType())])
+_LATE = T.StructType(BOARD_SNAPSHOTS.fields + [T.StructField(BATCH, T.LongType())])
 _BAR = T.StructType([
     T.StructField("stockSymbol", T.StringType()), T.StructField("exchange", T.StringType()),
     T.StructField("minute", T.TimestampType()), T.StructField("open", T.DoubleType()),
@@ -101,30 +118,47 @@ class MinuteBarStream:
         return f"{self.root}/{name}"
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
+        raw = spread(raw)
         progress = read_or_empty(self.spark, self.path("progress"), _PROGRESS).where(F.col(BATCH) < batch_id)
         before = progress.agg(F.max("max_fetched_at")).scalar()
-        # Latest fetch among strictly earlier arrivals: per arrival instant first
-        # (combined map-side), then a running max over the distinct arrivals.
-        per_arrival = raw.groupBy("landed_at").agg(F.max("fetched_at").alias("arrival_max"))
-        w = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = per_arrival.select("landed_at", F.max("arrival_max").over(w).alias("in_batch_max"))
-        bound = F.greatest(F.col("in_batch_max"), before)
-        judged = (raw.join(earlier, "landed_at")
+        # Latest fetch among strictly earlier arrivals, in two levels so no task
+        # holds the whole micro-batch: the maximum per landed second (combined
+        # map-side) with a running maximum over those seconds, and, inside one
+        # landed second, a window over the strictly earlier arrivals. The rows
+        # are already partitioned by second for that window, so the join only
+        # moves the one-row-per-second table.
+        landed = F.unix_micros("landed_at")
+        second = F.floor(landed / F.lit(TM.MICROS_PER_SECOND))
+        rows = raw.withColumn("_landed", landed).withColumn("_second", second)
+        per_second = rows.groupBy("_second").agg(F.max("fetched_at").alias("second_max"))
+        prior = per_second.select(
+            "_second", F.max("second_max").over(Window.orderBy("_second")
+                                                .rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"))
+        within = Window.partitionBy("_second").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+        bound = F.greatest(F.col("within_max"), F.col("prior_max"), before)
+        judged = (rows.withColumn("within_max", F.max("fetched_at").over(within))
+                  .join(prior, "_second")
                   .withColumn("late", F.coalesce(F.unix_micros("fetched_at")
-                                                 < F.unix_micros(bound) - F.lit(LATE_AFTER_MICROS), F.lit(False))))
+                                                 < F.unix_micros(bound) - F.lit(LATE_AFTER_MICROS), F.lit(False)))
+                  .drop("_landed", "_second", "within_max", "prior_max"))
+        # Both the side table and the on-time table read the judgement; keep it
+        # for this micro-batch only (it is never written to a path it reads).
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         tag = F.lit(batch_id).cast("bigint")
-        overwrite_partitions(judged.where("late").drop("late", "in_batch_max").withColumn(BATCH, tag),
+        late = judged.where("late").drop("late")
+        overwrite_partitions(late.select(*_LATE.fieldNames()[:-1]).withColumn(BATCH, tag),
                              self.path("late_rows"), [BATCH])
-        overwrite_partitions(judged.where(~F.col("late")).drop("late", "in_batch_max").withColumn(BATCH, tag),
-                             self.path("ontime"), [BATCH])
+        ontime = judged.where(~F.col("late")).drop("late")
+        overwrite_partitions(narrow_rows(ontime).withColumn(BATCH, tag), self.path("ontime"), [BATCH])
         latest = F.greatest(raw.agg(F.max("fetched_at")).scalar(), before)
         overwrite_partitions(self.spark.range(1).select(latest.alias("max_fetched_at"), tag.alias(BATCH)),
                              self.path("progress"), [BATCH])
+        judged.unpersist()
         self.emit(batch_id)
 
     def ontime_rows(self, upto_batch: int) -> DataFrame:
         stored = read_or_empty(self.spark, self.path("ontime"), _ONTIME).where(F.col(BATCH) <= upto_batch)
-        return typed_rows(distinct_deliveries(stored.drop(BATCH, "landed_at")))
+        return stored.dropDuplicates(["delivery_id"]).drop(BATCH, "delivery_id")
 
     def emit(self, batch_id: int, flush: bool = False) -> None:
         """Write the bars that closed with this batch (every open bar when ``flush``).
