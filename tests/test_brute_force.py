@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
-from tests.frames import rows_of_spark
 from tickerflow.functions.text import paragraph_text
 from tickerflow.operators.feeds import article_batches
 from tickerflow.operators.market import with_spread
