@@ -196,3 +196,22 @@ def test_registered_bar_and_alert_streams_run(spark, sf001):
 
 def test_article_stream_columns(spark, sf001):
     assert streams.article_stream(spark, sf001).columns == ARTICLE_COLUMNS
+
+
+def test_quote_stream_reads_only_named_landed_snapshots(spark, sf001, tmp_path):
+    from tickerflow.operators.board import landed_rows
+    from tickerflow.sinks.jobs import write_raw_snapshots
+    landed_root = str(tmp_path / "raw")
+    write_raw_snapshots(landed_rows(read_table(spark, sf001, "board_snapshots")), landed_root)
+    state = str(tmp_path / "state")
+    SQ.run_board_quote_stream(spark, sf001, state, landed_root, read_table(spark, sf001, "company_profiles"),
+                              read_table(spark, sf001, "source_configs"))
+    kept = landed_rows(read_table(spark, sf001, "board_snapshots")).drop("market_date")
+    resolved = resolve_pointers(decode_pointers(read_table(spark, sf001, "bus_messages")),
+                                read_table(spark, sf001, "source_configs"))
+    wanted = resolved.where("accepted").select(F.col("exchange").alias("request_exchange"),
+                                               F.col("time_stamp").alias("snapshot_stamp")).distinct()
+    expected = clean_quotes(kept.join(wanted, ["request_exchange", "snapshot_stamp"], "left_semi"),
+                            read_table(spark, sf001, "company_profiles"), extra=()).select(*CLEAN_QUOTE_NAMES,
+                                                                                           "request_exchange")
+    assert rows_of_spark(SQ.stored_clean_quotes(spark, state)) == rows_of_spark(expected)
