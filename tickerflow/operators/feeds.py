@@ -49,8 +49,12 @@ def raw_articles(polls: DataFrame, pages: DataFrame) -> DataFrame:
     An item element named content or source overrides the page text or the
     feed name. Page text is extracted once per URL before the join.
     """
-    items = feed_items(polls)
-    joined = items.join(latest_pages(pages), F.col("item_link") == F.col("url"), "left")
+    return assemble(feed_items(polls), latest_pages(pages))
+
+
+def assemble(items: DataFrame, page_text: DataFrame) -> DataFrame:
+    """Raw article records from parsed feed items and per-URL page text."""
+    joined = items.join(page_text, F.col("item_link") == F.col("url"), "left")
     return joined.select(
         "poll_id", "item_pos",
         F.coalesce("item_content", "page_text").alias("content"),

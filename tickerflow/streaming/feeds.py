@@ -1,9 +1,9 @@
 """Streaming crawl assembly: feed polls and page fetches become raw article records.
 
 Polls and pages arrive on two file streams, unioned into one micro-batch
-stream. Each micro-batch stores its new items and pages, then rebuilds the
-raw article records of every poll it touched: polls that arrived in it, and
-polls listing a link whose page arrived in it. Records are written per poll
+stream. Each micro-batch parses its new polls into stored items, stores its
+pages, then rebuilds the raw article records of every poll it touched: polls
+that arrived in it, and polls listing a link whose page arrived in it. Records are written per poll
 (partition overwrite), so a page fetched after its poll was first processed
 still fills content, and replays rewrite the same partitions. One JSON-array
 message per touched poll is republished the same way.
@@ -17,11 +17,15 @@ from pyspark.sql import types as T
 
 from tickerflow.operators import feeds as FD
 from tickerflow.schemas import ARTICLE_PAGES, RSS_POLLS
+from tickerflow.operators.joins import broadcast_if_small
 from tickerflow.sinks.files import overwrite_partitions, read_or_empty
 from tickerflow.streaming.sources import run_available
 
 BATCH = "batch_id"
-_POLLS = T.StructType(RSS_POLLS.fields + [T.StructField(BATCH, T.LongType())])
+_ITEMS = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+                       T.StructField("feed_name", T.StringType()), T.StructField("item_pos", T.IntegerType())]
+                      + [T.StructField(f"item_{f}", T.StringType()) for f in FD.FEED_ITEM_FIELDS]
+                      + [T.StructField(BATCH, T.LongType())])
 _PAGES = T.StructType(ARTICLE_PAGES.fields + [T.StructField(BATCH, T.LongType())])
 _RECORDS = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
                          T.StructField("content", T.StringType()), T.StructField("description", T.StringType()),
@@ -46,6 +50,13 @@ def crawl_stream(spark: SparkSession, landing: str, max_files: int | None = None
 
 
 class FeedArticleStream:
+    """foreachBatch body: store new items and pages, rebuild the records of touched polls.
+
+    Only the polls of this micro-batch are parsed; earlier polls' items are
+    read from the items table. Page text is extracted only for the links of
+    the touched polls.
+    """
+
     def __init__(self, spark: SparkSession, state_root: str) -> None:
         self.spark = spark
         self.root = state_root.rstrip("/")
@@ -57,20 +68,21 @@ class FeedArticleStream:
         tag = F.lit(batch_id).cast("bigint")
         polls = rows.where(F.col("kind") == "poll").select(*RSS_POLLS.fieldNames())
         pages = rows.where(F.col("kind") == "page").select(*ARTICLE_PAGES.fieldNames())
-        overwrite_partitions(polls.withColumn(BATCH, tag), self.path("polls"), [BATCH])
+        overwrite_partitions(FD.feed_items(polls).withColumn(BATCH, tag), self.path("items"), [BATCH])
         overwrite_partitions(pages.withColumn(BATCH, tag), self.path("pages"), [BATCH])
-        all_polls = read_or_empty(self.spark, self.path("polls"), _POLLS).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        all_pages = read_or_empty(self.spark, self.path("pages"), _PAGES).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        new_urls = (read_or_empty(self.spark, self.path("pages"), _PAGES).where(F.col(BATCH) == batch_id)
-                    .select("url").distinct())
-        items = FD.feed_items(all_polls)
-        by_page = items.join(new_urls, F.col("item_link") == F.col("url"), "left_semi").select("poll_id")
-        new_polls = (read_or_empty(self.spark, self.path("polls"), _POLLS).where(F.col(BATCH) == batch_id)
-                     .select("poll_id"))
-        touched = by_page.unionByName(new_polls).distinct()
-        records = FD.raw_articles(all_polls.join(touched, "poll_id", "left_semi"), all_pages)
+        items = read_or_empty(self.spark, self.path("items"), _ITEMS).where(F.col(BATCH) <= batch_id)
+        stored_pages = read_or_empty(self.spark, self.path("pages"), _PAGES).where(F.col(BATCH) <= batch_id)
+        new_urls = stored_pages.where(F.col(BATCH) == batch_id).select("url").distinct()
+        by_page = items.join(broadcast_if_small(new_urls), F.col("item_link") == F.col("url"), "left_semi")
+        touched = (items.where(F.col(BATCH) == batch_id).select("poll_id")
+                   .unionByName(by_page.select("poll_id")).distinct())
+        touched_items = items.join(broadcast_if_small(touched), "poll_id", "left_semi").drop(BATCH)
+        links = touched_items.select(F.col("item_link").alias("url")).distinct()
+        texts = FD.latest_pages(stored_pages.join(links, "url", "left_semi"))
+        records = FD.assemble(touched_items, texts)
         overwrite_partitions(records, self.path("records"), ["poll_id"])
-        written = read_or_empty(self.spark, self.path("records"), _RECORDS).join(touched, "poll_id", "left_semi")
+        written = (read_or_empty(self.spark, self.path("records"), _RECORDS)
+                   .join(broadcast_if_small(touched), "poll_id", "left_semi"))
         overwrite_partitions(FD.article_batches(written), self.path("messages"), ["poll_id"], fmt="json")
 
 
