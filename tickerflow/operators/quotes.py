@@ -16,7 +16,7 @@ from tickerflow.functions import numbers as N
 from tickerflow.functions import times as TM
 from tickerflow.operators.companies import (KEY, company_versions, enrichment_attributes, pruned_profiles,
                                              with_validity)
-from tickerflow.operators.joins import broadcast_if_small
+from tickerflow.operators.joins import BROADCAST_MAX_ROWS
 from tickerflow.schemas import (BOARD_PAYLOAD_FIELDS, CLEAN_QUOTE_NAMES, COMPANY_DOUBLE_PROFILE, COMPANY_DOUBLE_STATISTICS,
                                 COMPANY_LONG_PROFILE, COMPANY_STRING, QUOTE_DOUBLE, QUOTE_LONG, QUOTE_STRING)
 
@@ -83,8 +83,16 @@ def attach_company(quotes: DataFrame, profiles: DataFrame, ts_col: str = "fetche
 
     ts = F.col(ts_col)
     q = quotes.withColumn("_q_day", _utc_day(ts))
-    closed = broadcast_if_small(closed)
-    tail = broadcast_if_small(tail)
+    # One small job sizes both lookup sides: the open versions, and the closed
+    # versions expanded to the days they cover.
+    days = _utc_day(F.col("valid_to")) - _utc_day(F.col("refresh_at")) + 1
+    sizes = lookup.agg(F.count(F.when(F.col("valid_to").isNull(), 1)).alias("n_tail"),
+                       F.coalesce(F.sum(F.when(F.col("valid_to").isNotNull(), days)), F.lit(0)).alias("n_closed")
+                       ).first()
+    if sizes["n_closed"] <= BROADCAST_MAX_ROWS:
+        closed = F.broadcast(closed)
+    if sizes["n_tail"] <= BROADCAST_MAX_ROWS:
+        tail = F.broadcast(tail)
     on_closed = ((q["stockSymbol"] == closed[prefix + "stockSymbol"])
                  & (q["exchange"] == closed[prefix + "exchange"])
                  & (q["_q_day"] == closed[prefix + "day"])
