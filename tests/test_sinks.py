@@ -48,3 +48,14 @@ def test_configs_written_as_json_lines_replace_previous_output(spark, sf001, tmp
     back = spark.read.json(out)
     assert back.count() == accepted.count()
     assert back.where(F.col("config_dir").isNull()).count() == 0
+
+
+def test_batch_article_job_writes_each_sink_once(spark, sf001, tmp_path):
+    from tickerflow.plans import news
+    from tickerflow.sources.tables import read_archive
+    state = str(tmp_path / "articles")
+    news.run_article_job(spark, sf001, state)
+    news.run_article_job(spark, sf001, state)
+    assert spark.read.parquet(f"{state}/documents").count() == news.article_ingest(spark, sf001).count()
+    assert spark.read.parquet(f"{state}/mentions").count() == news.article_mentions(spark, sf001).count()
+    assert read_archive(spark, str(tmp_path / "missing")).count() == 0

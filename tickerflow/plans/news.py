@@ -16,6 +16,7 @@ from tickerflow.functions.text import NON_WORD_PATTERN
 from tickerflow.plans.sqlparts import iso_market_date
 from tickerflow.schemas import ARTICLE_COLUMNS
 from tickerflow.sources.tables import read_table
+from tickerflow.streaming.articles import ArticleStream
 
 
 def _ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -258,3 +259,17 @@ WITH t AS (SELECT DISTINCT newsId, newsDate, newsGroup, unnest(tagCodes) AS tag
 SELECT tag, newsDate, count(*) AS n_items, count(*) FILTER (WHERE newsGroup = 'company_news') AS n_company_news
 FROM t WHERE tag IS NOT NULL GROUP BY ALL
 """
+
+
+def run_article_job(spark: SparkSession, root: str, state_root: str, batch_id: int = 0):
+    """Run the article job over the whole message log once, with all its sinks.
+
+    Appends new rows to the archive, stores tagged documents, indexes one
+    mention document per tag occurrence and records rejected input under
+    ``state_root``; running it again with the same ``batch_id`` rewrites the
+    same partitions.
+    """
+    job = ArticleStream(spark, state_root, read_table(spark, root, "article_archive"),
+                        read_table(spark, root, "company_profiles"), keep_counts=True)
+    job(read_table(spark, root, "bus_messages"), batch_id)
+    return job

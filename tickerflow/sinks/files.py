@@ -61,3 +61,14 @@ def row_ids(df: DataFrame, key_cols: list[str]) -> DataFrame:
 def publish_messages(values: DataFrame, path: str, topic: str, partition_by: list[str]) -> None:
     """Write (topic, value) messages as JSON lines, replacing the partitions they belong to."""
     overwrite_partitions(values.withColumn("topic", F.lit(topic)), path, partition_by, fmt="json")
+
+
+def write_with_connector(df: DataFrame, fmt: str, options: dict[str, str], mode: str = "append") -> None:
+    """Write through an external connector (search index, document store).
+
+    For a search index, pass the document id column in the connector's id
+    option (for example ``es.mapping.id``) so a replayed write updates the same
+    documents; for a document store, the store's id field. The connector jar
+    must be on the session's classpath.
+    """
+    df.write.format(fmt).options(**options).mode(mode).save()
