@@ -43,21 +43,6 @@ def to_documents(df: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -> Data
     return df.select(F.col(id_col).alias("doc_id"), body.alias("document"), *keep)
 
 
-def row_ids(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Add a deterministic ``doc_id``: the key columns, a hash of the row and its copy number.
-
-    Rows equal in every column get copy numbers 1, 2, ... so each keeps its own
-    id, and replaying the same input gives the same ids.
-    """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-    hashed = df.withColumn("_digest", digest)
-    copy_no = F.row_number().over(Window.partitionBy(*key_cols, "_digest").orderBy("_digest"))
-    return (hashed.withColumn("_copy", copy_no)
-            .withColumn("doc_id", F.concat_ws("-", *[F.col(c).cast("string") for c in key_cols],
-                                              F.substring("_digest", 1, 16), F.col("_copy").cast("string")))
-            .drop("_digest", "_copy"))
-
-
 def publish_messages(values: DataFrame, path: str, topic: str, partition_by: list[str]) -> None:
     """Write (topic, value) messages as JSON lines, replacing the partitions they belong to."""
     overwrite_partitions(values.withColumn("topic", F.lit(topic)), path, partition_by, fmt="json")
@@ -72,3 +57,22 @@ def write_with_connector(df: DataFrame, fmt: str, options: dict[str, str], mode:
     must be on the session's classpath.
     """
     df.write.format(fmt).options(**options).mode(mode).save()
+
+
+def documents_with_ids(df: DataFrame, key_cols: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Search documents with deterministic ids, serialising each row once.
+
+    The id is the key columns, the first 16 hex digits of the SHA-256 of the
+    document body and the copy number among rows with the same body, so
+    replaying the same rows gives the same ids and identical rows keep
+    separate documents. ``keep`` columns travel next to the document.
+    """
+    fields = [F.col(c) for c in df.columns if c not in keep]
+    carried = [F.col(c) for c in dict.fromkeys(list(key_cols) + list(keep))]
+    with_body = df.select(*carried, F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("document"))
+    digest = F.sha2(F.col("document"), 256)
+    hashed = with_body.withColumn("_digest", digest)
+    copy_no = F.row_number().over(Window.partitionBy(*key_cols, "_digest").orderBy("_digest"))
+    doc_id = F.concat_ws("-", *[F.col(c).cast("string") for c in key_cols], F.substring("_digest", 1, 16),
+                         copy_no.cast("string"))
+    return hashed.select(doc_id.alias("doc_id"), "document", *keep)
