@@ -136,7 +136,12 @@ def test_news_price_reaction(spark, folder):
         return max(cands)[1] if cands else None
 
     expected = set()
-    for m in news.article_mentions(spark, root).select("id", "tag", "pubDate").distinct().collect():
+    first_pub = {}
+    for m in news.article_mentions(spark, root).select("id", "tag", "pubDate").collect():
+        key = (m.id, m.tag)
+        first_pub[key] = min(first_pub.get(key, m.pubDate), m.pubDate)
+    for (mid, tag), pub in first_pub.items():
+        m = type("M", (), {"id": mid, "tag": tag, "pubDate": pub})
         t0 = dt.datetime.strptime(m.pubDate, "%Y-%m-%dT%H:%M:%S")
         before, after = price_at(m.tag, t0), price_at(m.tag, t0 + dt.timedelta(minutes=30))
         ret = (after - before) / before * 100 if before is not None and after is not None else None

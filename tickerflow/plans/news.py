@@ -92,7 +92,8 @@ REACTION_MINUTES = 30
 
 def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
     """Price move of each mentioned ticker from publication to thirty minutes later."""
-    pairs = article_mentions(spark, root).select("id", "tag", "pubDate").distinct()
+    # One row per (id, tag); rows of a repeated id share their pubDate, the least is kept if not.
+    pairs = article_mentions(spark, root).groupBy("id", "tag").agg(F.min("pubDate").alias("pubDate"))
     pairs = pairs.withColumn("t0", TM.iso_instant(F.col("pubDate")))
     clean = clean_quotes(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"))
     prices = priced(clean).select(F.col("stockSymbol").alias("symbol"), "fetched_at",
