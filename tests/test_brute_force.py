@@ -140,12 +140,12 @@ def test_news_price_reaction(spark, folder):
     for m in news.article_mentions(spark, root).select("id", "tag", "pubDate").collect():
         key = (m.id, m.tag)
         first_pub[key] = min(first_pub.get(key, m.pubDate), m.pubDate)
+    expected = set()
     for (mid, tag), pub in first_pub.items():
-        m = type("M", (), {"id": mid, "tag": tag, "pubDate": pub})
-        t0 = dt.datetime.strptime(m.pubDate, "%Y-%m-%dT%H:%M:%S")
-        before, after = price_at(m.tag, t0), price_at(m.tag, t0 + dt.timedelta(minutes=30))
+        t0 = dt.datetime.strptime(pub, "%Y-%m-%dT%H:%M:%S")
+        before, after = price_at(tag, t0), price_at(tag, t0 + dt.timedelta(minutes=30))
         ret = (after - before) / before * 100 if before is not None and after is not None else None
-        expected.add((m.id, m.tag, m.pubDate, before, after, None if ret is None else round(ret, 9)))
+        expected.add((mid, tag, pub, before, after, None if ret is None else round(ret, 9)))
     got = {(r.id, r.tag, r.pubDate, r.price_before, r.price_after,
             None if r.return_pct is None else round(r.return_pct, 9))
            for r in news.news_price_reaction(spark, root).collect()}
