@@ -135,7 +135,6 @@ def test_news_price_reaction(spark, folder):
         cands = [x for x in priced.get(sym, []) if x[0] <= t]
         return max(cands)[1] if cands else None
 
-    expected = set()
     first_pub = {}
     for m in news.article_mentions(spark, root).select("id", "tag", "pubDate").collect():
         key = (m.id, m.tag)
