@@ -88,14 +88,17 @@ def new_articles(items: DataFrame, archive: DataFrame) -> DataFrame:
     """Items whose id is neither archived nor held by an earlier message.
 
     Archived ids enter the first-holder aggregate with a message id below every
-    real one, so one ``groupBy(id)`` (combined map-side) and one join decide
-    novelty for the whole log.
+    real one, so one ``groupBy(id)`` (combined map-side) decides novelty for
+    the whole log. Novelty is decided on the narrow (id, msg_id, item_pos)
+    columns; the articles themselves move once, by row key, and tagging then
+    reuses that partitioning.
     """
-    holders = (items.select("id", "msg_id")
+    narrow = items.select("id", *ROW_KEY)
+    holders = (narrow.select("id", "msg_id")
                .unionByName(archive.select("id", F.lit(ARCHIVE_MSG_ID).cast("bigint").alias("msg_id")))
                .groupBy("id").agg(F.min("msg_id").alias("first_msg_id")))
-    return (items.join(holders, "id")
-            .where(F.col("msg_id") == F.col("first_msg_id")).drop("first_msg_id"))
+    new_keys = (narrow.join(holders, "id").where(F.col("msg_id") == F.col("first_msg_id")).select(*ROW_KEY))
+    return items.join(new_keys, ROW_KEY, "left_semi")
 
 
 def ticker_dictionary(profiles: DataFrame) -> DataFrame:
