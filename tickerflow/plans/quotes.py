@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import market as M
-from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date, stamp_iso, utc
+from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date, stamp_iso
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
 from tickerflow.sources.tables import read_table
@@ -140,7 +140,7 @@ FROM b
 """
 
 MINUTE_BARS_SQL = f"""
-SELECT stockSymbol, exchange, date_trunc('minute', {utc('fetched_at')}) AS minute,
+SELECT stockSymbol, exchange, to_timestamp(floor(epoch_us(fetched_at) / 60000000) * 60) AS minute,
        arg_min(matchedPrice, (fetched_at, matchedPrice)) AS open,
        max(matchedPrice) AS high, min(matchedPrice) AS low,
        arg_max(matchedPrice, (fetched_at, matchedPrice)) AS close,

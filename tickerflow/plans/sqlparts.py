@@ -36,11 +36,6 @@ def market_date(ts: str) -> str:
     return f"CAST(make_timestamp(epoch_us({ts}) + 25200000000) AS DATE)"
 
 
-def utc(ts: str) -> str:
-    """Zone-less UTC wall clock of a timestamp with time zone."""
-    return f"make_timestamp(epoch_us({ts}))"
-
-
 def stamp_iso(stamp: str) -> str:
     """Snapshot stamp MM-dd-yyyy-HH-mm-ss as yyyy-MM-ddTHH:mm:ss."""
     return f"strftime(try_strptime({stamp}, '%m-%d-%Y-%H-%M-%S'), '%Y-%m-%dT%H:%M:%S')"
