@@ -205,3 +205,22 @@ def test_schema_types_of_clean_table(spark):
     df = clean_quotes(raw, spark.createDataFrame([], COMPANY_PROFILES), extra=())
     assert dict((f.name, f.dataType) for f in df.schema.fields)["numberofemployee"] == T.LongType()
     assert len(df.columns) == 41
+
+
+def test_archive_growth_running_total_across_buckets(spark):
+    # Message ids straddle several buckets of the two-level running total.
+    ids = [1, 5, 99_999, 100_000, 100_001, 250_000, 1_000_000]
+    arrays = {i: "[" + ",".join(['{"link": "x-%d%d.h", "pubDate": "Mon, 04 Mar 2024 14:15:51 +0700"}' % (i, k)
+                                 for k in range(i % 3 + 1)]) + "]" for i in ids}
+    messages = spark.createDataFrame([(i, "article", None, bytearray(v, "utf-8")) for i, v in arrays.items()],
+                                     "msg_id bigint, topic string, published_at timestamp, value binary")
+    archive = spark.createDataFrame([("a",), ("b",)], "id string")
+    new = NW.new_articles(NW.readable_items(messages), archive)
+    got = [(r.msg_id, r.n_items, r.n_new, r.archive_rows)
+           for r in NW.archive_growth(messages, archive, new).orderBy("msg_id").collect()]
+    total, expected = 2, []
+    for i in ids:
+        n = i % 3 + 1
+        total += n
+        expected.append((i, n, n, total))
+    assert got == expected

@@ -155,19 +155,32 @@ def with_listing_total(stored: DataFrame) -> DataFrame:
     return stored.withColumn("total", total)
 
 
+# Message ids per bucket of the two-level running total in archive_growth.
+GROWTH_BUCKET = 100_000
+
+
 def archive_growth(messages: DataFrame, archive: DataFrame, new: DataFrame) -> DataFrame:
     """Per article batch: its size, its new rows and the archive size after it.
 
-    The running total runs over one row per message (one per feed poll), so
-    its single ordered window stays small however large the articles are.
+    The running total is computed in two levels so no task holds every
+    message: totals per bucket of message ids get a running sum over the
+    buckets (one row each), and rows get a running sum inside their bucket.
     """
     sizes = batch_sizes(messages)
     added = new.groupBy("msg_id").agg(F.count(F.lit(1)).alias("n_new"))
     base = archive.agg(F.count(F.lit(1))).scalar()
     per_msg = (sizes.join(added, "msg_id", "left")
-               .withColumn("n_new", F.coalesce(F.col("n_new"), F.lit(0)).cast("bigint")))
-    running = F.sum("n_new").over(Window.orderBy("msg_id").rowsBetween(Window.unboundedPreceding, 0))
-    return per_msg.select("msg_id", "n_items", "n_new", (base + running).cast("bigint").alias("archive_rows"))
+               .withColumn("n_new", F.coalesce(F.col("n_new"), F.lit(0)).cast("bigint"))
+               .withColumn("bucket", F.floor(F.col("msg_id") / F.lit(GROWTH_BUCKET))))
+    buckets = per_msg.groupBy("bucket").agg(F.sum("n_new").alias("bucket_new"))
+    before = buckets.select("bucket", F.coalesce(
+        F.sum("bucket_new").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("before_bucket"))
+    within = F.sum("n_new").over(Window.partitionBy("bucket").orderBy("msg_id")
+                                 .rowsBetween(Window.unboundedPreceding, 0))
+    return (per_msg.withColumn("within", within).join(before, "bucket")
+            .select("msg_id", "n_items", "n_new",
+                    (base + F.col("before_bucket") + F.col("within")).cast("bigint").alias("archive_rows")))
 
 
 def pub_date_of(iso: Column) -> Column:
