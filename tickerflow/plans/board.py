@@ -49,7 +49,7 @@ def resolve_snapshot_pointers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the expected results of the jobs above.
+# Expected-result SQL (DuckDB) stating the expected results of the jobs above.
 
 _TOD = "((epoch_us(fetched_at) + 25200000000) % 86400000000)"
 _IN_HOURS = (f"({_TOD} BETWEEN 32400000000 AND 41400000000 OR {_TOD} BETWEEN 46800000000 AND 54000000000)")

@@ -43,7 +43,7 @@ def stale_company_check(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the expected results of the jobs above.
+# Expected-result SQL (DuckDB) stating the expected results of the jobs above.
 
 _VERSIONS = """
 SELECT * FROM company_profiles

@@ -30,7 +30,7 @@ def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_urls"), F.count(F.when(F.col("n") > 1, 1)).alias("n_refetched"))
 
 
-# Reference SQL (DuckDB) stating the expected result of page_fetch_health.
+# Expected-result SQL (DuckDB) stating the expected result of page_fetch_health.
 PAGE_FETCH_HEALTH_SQL = f"""
 WITH u AS (SELECT {market_date('fetched_at')} AS fetch_date, url, count(*) AS n,
                   count(*) FILTER (WHERE status = 200) AS ok

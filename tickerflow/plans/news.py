@@ -127,7 +127,7 @@ def vendor_news_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the expected results of the jobs above.
+# Expected-result SQL (DuckDB) stating the expected results of the jobs above.
 
 _JSON_ARRAY = "json_valid(v) AND (CASE WHEN json_valid(v) THEN json_type(v) END) = 'ARRAY'"
 _PUB = ("CASE WHEN length(pubDate) >= 11 THEN strftime(try_strptime(substr(pubDate, 6, length(pubDate) - 11), "

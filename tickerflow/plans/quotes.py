@@ -75,7 +75,7 @@ def foreign_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the expected results of the jobs above.
+# Expected-result SQL (DuckDB) stating the expected results of the jobs above.
 
 _STRING_COLS = ["stockSymbol", "exchange", "session", "stockType"]
 _COMPANY_STRINGS = ["subsectorcode", "industryname", "supersector", "sector", "subsector"]

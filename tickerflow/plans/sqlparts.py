@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL of the jobs.
+"""Shared DuckDB SQL fragments for the expected-result SQL of the jobs.
 
-The reference SQL states each job's expected result over the landed tables,
+The expected-result SQL states each job's expected result over the landed tables,
 registered as DuckDB views under their table names. These fragments spell
 the jobs' column rules (lenient number reading, market dates, stamp text) in
 DuckDB so that each statement stays readable. Timestamps are handled through
