@@ -215,3 +215,18 @@ def foreign_net_flow_daily(raw: DataFrame) -> DataFrame:
     return (rows.groupBy(*SYMBOL, "market_date").agg(last.alias("l"))
             .select(*SYMBOL, "market_date", "l.buy_qty", "l.sell_qty", "l.buy_value", "l.sell_value",
                     (F.col("l.buy_value") - F.col("l.sell_value")).alias("net_value")))
+
+
+def index_member_rows(raw: DataFrame, members: DataFrame, group: str = "TOP30") -> DataFrame:
+    """Raw board rows of symbols that were ever members of the group.
+
+    The test uses only the row's own symbol and exchange as the clean table
+    emits them, so it keeps a superset of the rows ``index_group_quotes``
+    keeps (which then applies the validity dates exactly), while
+    deduplication and enrichment run on the group's rows only.
+    """
+    keys = (members.where(F.col("group_code") == group)
+            .select(F.col("stockSymbol").alias("_m_symbol"), F.col("exchange").alias("_m_exchange")).distinct())
+    cond = ((F.coalesce(raw["stockSymbol"], F.lit("undefined")) == F.col("_m_symbol"))
+            & (F.coalesce(raw["exchange"], F.lit("undefined")) == F.col("_m_exchange")))
+    return raw.join(F.broadcast(keys), cond, "left_semi")

@@ -66,8 +66,12 @@ def unmatched_quote_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_group_quotes(spark: SparkSession, root: str, group: str = "TOP30") -> DataFrame:
-    clean = _clean(spark, root, extra=()).select(*CLEAN_QUOTE_NAMES, "request_exchange")
-    return M.index_group_quotes(clean, read_table(spark, root, "index_members"), group=group)
+    """Clean quotes of one index group's members; only the members' raw rows are cleaned."""
+    members = read_table(spark, root, "index_members")
+    raw = M.index_member_rows(read_table(spark, root, "board_snapshots"), members, group=group)
+    clean = clean_quotes(raw, read_table(spark, root, "company_profiles"), extra=()).select(
+        *CLEAN_QUOTE_NAMES, "request_exchange")
+    return M.index_group_quotes(clean, members, group=group)
 
 
 def foreign_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
