@@ -95,7 +95,14 @@ def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
     # One row per (id, tag); rows of a repeated id share their pubDate, the least is kept if not.
     pairs = article_mentions(spark, root).groupBy("id", "tag").agg(F.min("pubDate").alias("pubDate"))
     pairs = pairs.withColumn("t0", TM.iso_instant(F.col("pubDate")))
-    clean = clean_quotes(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"))
+    # Only mentioned tickers' quotes matter: clean just those raw rows. The
+    # ticker side is the output of a shuffle, so adaptive execution sizes it at
+    # run time and broadcasts it when small (a capped count here would compute
+    # the whole mention pipeline twice).
+    tickers = pairs.select(F.col("tag").alias("_ticker")).distinct()
+    raw = read_table(spark, root, "board_snapshots")
+    raw = raw.join(tickers, F.coalesce(raw["stockSymbol"], F.lit("undefined")) == F.col("_ticker"), "left_semi")
+    clean = clean_quotes(raw, read_table(spark, root, "company_profiles"))
     prices = priced(clean).select(F.col("stockSymbol").alias("symbol"), "fetched_at",
                                   F.col("matchedPrice").alias("price"))
     key = F.concat_ws("\u0000", "id", "tag")
