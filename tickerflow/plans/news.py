@@ -9,6 +9,7 @@ from tickerflow.operators import news as NW
 from tickerflow.operators import news_analytics as NA
 from tickerflow.operators import vendor as V
 from tickerflow.operators.companies import latest_dimension
+from tickerflow.operators.joins import broadcast_if_small
 from tickerflow.operators.market import priced
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.functions import times as TM
@@ -96,10 +97,10 @@ def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
     pairs = article_mentions(spark, root).groupBy("id", "tag").agg(F.min("pubDate").alias("pubDate"))
     pairs = pairs.withColumn("t0", TM.iso_instant(F.col("pubDate")))
     # Only mentioned tickers' quotes matter: clean just those raw rows. The
-    # ticker side is the output of a shuffle, so adaptive execution sizes it at
-    # run time and broadcasts it when small (a capped count here would compute
-    # the whole mention pipeline twice).
-    tickers = pairs.select(F.col("tag").alias("_ticker")).distinct()
+    # ticker set is at most the listed symbols; broadcasting it after a capped
+    # count derives the (small) mention pipeline twice but never shuffles the
+    # board, which a shuffled join would do before any runtime re-plan.
+    tickers = broadcast_if_small(pairs.select(F.col("tag").alias("_ticker")).distinct())
     raw = read_table(spark, root, "board_snapshots")
     raw = raw.join(tickers, F.coalesce(raw["stockSymbol"], F.lit("undefined")) == F.col("_ticker"), "left_semi")
     clean = clean_quotes(raw, read_table(spark, root, "company_profiles"))
