@@ -57,3 +57,30 @@ def state_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one job run's state and outputs."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+# Target bytes per shuffle partition and per file split on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of landed tables.
+
+    Shuffle partitions are sized so that each holds about 256 MB of the
+    largest stage's input (at least two per core); file splits are 256 MB;
+    adaptive execution coalesces small partitions, splits skewed join
+    partitions (a symbol may hold a large share of quote rows) and switches
+    joins to broadcast from measured sizes.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
