@@ -224,3 +224,12 @@ def test_archive_growth_running_total_across_buckets(spark):
         total += n
         expected.append((i, n, n, total))
     assert got == expected
+
+
+def test_cluster_settings_size_partitions_from_input():
+    from tickerflow.session import cluster_settings
+    small = cluster_settings(1024, 16)
+    big = cluster_settings(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "32"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
