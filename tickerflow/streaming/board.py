@@ -159,7 +159,7 @@ class MinuteBarStream:
                              self.path("late_rows"), [BATCH])
         ontime = judged.where(~F.col("late")).drop("late")
         overwrite_partitions(narrow_rows(ontime).withColumn(BATCH, tag), self.path("ontime"), [BATCH])
-        latest = F.greatest(raw.agg(F.max("fetched_at")).scalar(), before)
+        latest = F.greatest(judged.agg(F.max("fetched_at")).scalar(), before)
         overwrite_partitions(self.spark.range(1).select(latest.alias("max_fetched_at"), tag.alias(BATCH)),
                              self.path("progress"), [BATCH])
         judged.unpersist()
