@@ -67,21 +67,26 @@ def normalize_items(items: DataFrame) -> DataFrame:
             .withColumn("id", X.article_id(F.col("source"), F.col("link"))))
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected article input: undecodable messages and items whose pubDate does not parse."""
+def quarantine(messages: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
+    """Rejected article input: undecodable messages and items whose pubDate does not parse.
+
+    ``normalized`` may pass already decoded items (``normalize_items`` of
+    ``article_items``) so the messages are not parsed again.
+    """
     bad_json = (article_messages(messages).where(F.col("doc").isNull())
                 .select("msg_id", F.lit(None).cast("int").alias("item_pos"), F.lit("bad_json").alias("reason"),
                         "raw", F.lit(None).cast("string").alias("link")))
-    bad_date = (normalize_items(article_items(messages)).where(F.col("pubDate").isNull())
+    normalized = normalize_items(article_items(messages)) if normalized is None else normalized
+    bad_date = (normalized.where(F.col("pubDate").isNull())
                 .select("msg_id", "item_pos", F.lit("bad_pubdate").alias("reason"),
                         F.col("pubDate_raw").alias("raw"), "link"))
     return bad_json.unionByName(bad_date)
 
 
-def readable_items(messages: DataFrame) -> DataFrame:
+def readable_items(messages: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
     """Normalized items whose pubDate parses, in the archive's column names plus the row key."""
-    return (normalize_items(article_items(messages)).where(F.col("pubDate").isNotNull())
-            .select(*ROW_KEY, *ARCHIVE_COLUMNS))
+    normalized = normalize_items(article_items(messages)) if normalized is None else normalized
+    return normalized.where(F.col("pubDate").isNotNull()).select(*ROW_KEY, *ARCHIVE_COLUMNS)
 
 
 def new_articles(items: DataFrame, archive: DataFrame) -> DataFrame:
