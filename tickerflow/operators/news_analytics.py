@@ -131,8 +131,11 @@ def last_price_asof(events: DataFrame, priced: DataFrame) -> DataFrame:
     p = priced.withColumn("minute", TM.truncate_minute(F.col("fetched_at")))
     per_minute = p.groupBy("symbol", "minute").agg(F.max_by("price", order).alias("price"))
     ev = events.withColumn("minute", TM.truncate_minute(F.col("t")))
-    # Exact candidates in the event's own minute.
-    same_minute = (ev.join(p.select("symbol", "minute", "fetched_at", "price"), ["symbol", "minute"])
+    # Exact candidates in the event's own minute: only minutes holding an event
+    # are kept (a size-checked broadcast semi-join) before anything is shuffled.
+    event_minutes = broadcast_if_small(ev.select("symbol", "minute").distinct())
+    in_event_minutes = p.join(event_minutes, ["symbol", "minute"], "left_semi")
+    same_minute = (ev.join(in_event_minutes.select("symbol", "minute", "fetched_at", "price"), ["symbol", "minute"])
                    .where(F.col("fetched_at") <= F.col("t"))
                    .groupBy("ev_key").agg(F.max_by("price", order).alias("same_price")))
     # The last price of any strictly earlier minute, carried forward in time
