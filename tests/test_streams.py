@@ -215,3 +215,11 @@ def test_quote_stream_reads_only_named_landed_snapshots(spark, sf001, tmp_path):
                             read_table(spark, sf001, "company_profiles"), extra=()).select(*CLEAN_QUOTE_NAMES,
                                                                                            "request_exchange")
     assert rows_of_spark(SQ.stored_clean_quotes(spark, state)) == rows_of_spark(expected)
+
+
+def test_streams_equal_batch_on_odd_rows(spark, odd):
+    assert rows_of_spark(streams.article_stream(spark, odd)) == rows_of_spark(news.article_ingest(spark, odd))
+    assert rows_of_spark(streams.board_quote_stream(spark, odd)) == rows_of_spark(expected_pointer_quotes(spark, odd))
+    assert rows_of_spark(streams.feed_article_stream(spark, odd)) == rows_of_spark(feeds.crawl_feed_articles(spark, odd))
+    assert (rows_of_spark(streams.price_limit_alert_stream(spark, odd).select(*SB.ALERT_KEY))
+            == rows_of_spark(quotes.price_limit_hits(spark, odd).select(*SB.ALERT_KEY)))
