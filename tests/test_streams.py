@@ -223,3 +223,10 @@ def test_streams_equal_batch_on_odd_rows(spark, odd):
     assert rows_of_spark(streams.feed_article_stream(spark, odd)) == rows_of_spark(feeds.crawl_feed_articles(spark, odd))
     assert (rows_of_spark(streams.price_limit_alert_stream(spark, odd).select(*SB.ALERT_KEY))
             == rows_of_spark(quotes.price_limit_hits(spark, odd).select(*SB.ALERT_KEY)))
+
+
+def test_bar_and_refresh_streams_on_odd_rows(spark, odd):
+    expected = SB.bars_of(SB.typed_rows(spark.createDataFrame(brute_force_ontime(odd)).drop("landed_at").dropDuplicates()))
+    assert rows_of_spark(streams.minute_bar_stream(spark, odd)) == rows_of_spark(expected)
+    assert (rows_of_spark(streams.quote_stream_with_company_refresh(spark, odd))
+            == rows_of_spark(expected_pointer_quotes(spark, odd)))

@@ -35,18 +35,14 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
 
 def delivery_id(raw: DataFrame):
-    """An id that copies of one delivery share: its snapshot, fetch instant and symbol with a row hash.
+    """SHA-256 of a raw row without its arrival time: copies of one delivery share it.
 
-    The row hash is 96 bits (xxhash64 and murmur3 over every column but the
-    arrival time), so two different deliveries could only share an id if they
-    are rows of the same symbol in the same snapshot and fetch instant with
-    equal 96-bit hashes.
+    The row is serialised as JSON with nulls kept, so rows that differ only in
+    where a null sits still get different ids (Spark's column hash functions
+    skip nulls and would not tell them apart).
     """
-    cols = [F.col(c) for c in raw.columns if c != "landed_at"]
-    return F.concat_ws("|", F.col("request_exchange"), F.col("snapshot_stamp"),
-                       F.unix_micros("fetched_at").cast("string"),
-                       F.coalesce(F.col("stockSymbol"), F.lit("\u0000")),
-                       F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
+    cols = [c for c in raw.columns if c != "landed_at"]
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
 def narrow_rows(raw: DataFrame) -> DataFrame:
