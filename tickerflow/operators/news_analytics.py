@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import times as TM
+from tickerflow.operators.graph import connected_components
 from tickerflow.operators.joins import broadcast_if_small
-from tickerflow.session import ensure_checkpoint_dir
 from tickerflow.operators.news import pub_date_of
 
 DISTINCT_RSD = 0.01
@@ -46,32 +46,6 @@ def co_mention_pairs(tagged: DataFrame) -> DataFrame:
     return pairs.groupBy("ticker_a", "ticker_b").agg(F.count(F.lit(1)).alias("n_articles"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
-
-    ``edges`` has columns (src, dst). Every node starts with its own label and
-    repeatedly takes the least label among itself and its neighbours until no
-    label changes; the label is then the least node of its component. Each
-    round's labels are checkpointed to the session's checkpoint folder, which
-    cuts the lineage and survives lost executors. Returns (node, component).
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        proposals = (both.join(labels, both["src"] == labels["node"])
-                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("proposal")))
-        updated = (labels.join(proposals, "node", "left")
-                   .select("node", "label", F.least("label", F.coalesce("proposal", "label")).alias("new_label"))
-                   .checkpoint())
-        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def co_mention_clusters(pairs: DataFrame, min_articles: int = 2) -> DataFrame:
     """Tickers linked by pairs with at least ``min_articles`` ids, grouped into components."""
     edges = pairs.where(F.col("n_articles") >= min_articles).select(F.col("ticker_a").alias("src"),
