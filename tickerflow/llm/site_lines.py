@@ -46,6 +46,8 @@ def boilerplate_lines(documents: DataFrame, normal: Callable[[Column], Column],
               .where(F.col("_key").isNull() | (F.col("_pages") > least_pages)))
     counts = kept(counts, "site-lines")
     totals = counts.where(F.col("_key").isNull()).select("_site", F.col("_pages").alias("_total"))
-    return (counts.where(F.col("_key").isNotNull()).join(totals, "_site")
-            .where(F.col("_pages") > F.lit(ratio) * F.col("_total"))
-            .groupBy("_site").agg(F.collect_list("_key").alias("_common")))
+    common = (counts.where(F.col("_key").isNotNull()).join(totals, "_site")
+              .where(F.col("_pages") > F.lit(ratio) * F.col("_total"))
+              .groupBy("_site").agg(F.collect_list("_key").alias("_common")))
+    # Written out, so that a join with the pages shuffles both sides and can split a large site.
+    return kept(common, "site-boilerplate")

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow.llm.tables import kept
 from tickerflow.llm.word_tokens import text_slices
@@ -127,8 +128,9 @@ def _packed(documents: DataFrame, places: DataFrame, window: int, single: bool)
     """
     spans = (places.groupBy("doc_id", "_text").agg(F.collect_set(F.struct("minimiser", "start", "windows"))
                                                    .alias("spans")))
+    # All columns go along, so that this shuffle of the texts is the one that the last join uses.
     held = documents.join(spans, _same_document(documents, spans)).select(
-        documents["doc_id"], documents["_text"], "text", "spans")
+        *[documents[c] for c in documents.columns], "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,14 +235,19 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, bucket: i
     """Cut every word that a repeated window of ``window`` words covers, all of its places included.
 
     ``documents`` has doc_id and text; words lie between ASCII white space and
-    are compared unchanged. Returns doc_id, text (what is left, with its white
-    space), n_words and n_removed. Texts shorter than a window stay as they are;
-    a null text has no words and stays null; repeated rows repeat each other's
-    windows; null doc_ids are kept; other columns are ignored.
+    are compared unchanged. All columns are returned with what is left of the
+    text, its white space included, and with n_words and n_removed (replacing
+    columns of those names). Texts shorter than a window stay as they are; a
+    null text has no words and stays null; repeated rows repeat each other's
+    windows; null doc_ids are kept.
     """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
-    places = kept(_places(texts, window), "super-kmers")
-    counts = places.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_times")).where(F.col("_times") > 1)
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"),
+                             *[F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")][:len(others)])
+    places = kept(_places(texts.select("doc_id", "text", "_text"), window), "super-kmers")
+    # Written out, so that the join shuffles both sides and can split a frequent minimiser.
+    counts = kept(places.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_times")).where(F.col("_times") > 1),
+                  "shared-minimisers")
     shared = places.join(counts, "minimiser")
     repeats = _repeats_in_buckets(_packed(texts, shared.where(F.col("_times") <= bucket), window, False), window)
     frequent = _packed(texts, shared.where(F.col("_times") > bucket), window, True)
@@ -250,7 +257,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, bucket: i
         "doc_id", "_text", "start", F.lit(1).alias("windows"))
     spans = (repeats.unionByName(singles).groupBy("doc_id", "_text")
              .agg(F.collect_set(F.struct("start", "windows")).alias("spans")))
-    joined = texts.join(spans, _same_document(texts, spans), "left").select(texts["doc_id"], "text", "spans")
+    joined = texts.join(spans, _same_document(texts, spans), "left").select(
+        *[texts[c] for c in texts.columns], "spans")
+    carried = ["_others"] if others else []
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,8 +274,12 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, bucket: i
                 removed.append(cut)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(contents, pa.binary()).cast(pa.string()),
-                 pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "n_words", "n_removed"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return joined.mapInArrow(clean, f"doc_id {kind}, text string, n_words long, n_removed long")
+                 pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), *(batch.column(c) for c in carried)],
+                ["doc_id", "text", "n_words", "n_removed", *carried])
+
+    schema = T.StructType([texts.schema["doc_id"], T.StructField("text", T.StringType()),
+                           T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+                           *(texts.schema[c] for c in carried)])
+    return joined.mapInArrow(clean, schema).select(
+        *[F.col(f"_others.`{c}`") if c in others else F.col(c)
+          for c in documents.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
