@@ -28,12 +28,17 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE_RUN, -1))
 
 
-def with_repeated_words(frame: DataFrame, names: list[str], window: int = 3) -> DataFrame:
+def with_repeated_words(frame: DataFrame, measures: list[str], window: int = 3) -> DataFrame:
     """Add n_repeat_words: how many of ``_words`` lie in a window found at least twice in the text.
 
+    It and the ``measures`` already in ``frame`` come out of a generator, which
+    filters on them do not pass: pushed down, a filter would repeat all this work
+    for every word.
+
     Windows are compared by 64-bit keys. Only texts that hold a repeated key at
     all sort their windows to find where the repeats are.
     """
+    names = [c for c in frame.columns if c != "_words"]
     size = F.size("_words")
     keys = F.when(size >= window, F.transform(
         F.slice("_words", F.lit(1), F.greatest(size - (window - 1), F.lit(1))),
@@ -51,7 +56,8 @@ def with_repeated_words(frame: DataFrame, names: list[str], window: int = 3) ->
         F.transform("_places", lambda at, i: F.least(F.lit(window), F.coalesce(F.get("_places", i + 1) - at,
                                                                                F.lit(window)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    return placed.select(*names, F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
+    repeated = F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words")
+    return placed.select(*[c for c in names if c not in measures], F.inline(F.array(F.struct(*measures, repeated))))
 
 
 def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
@@ -82,7 +88,7 @@ def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeat
         "n_dup_lines": F.coalesce(F.size("_lines") - F.size(F.array_distinct("_lines")), F.lit(0)),
     }
     measured = worded.select(*others, "_words", *[m.cast("long").alias(n) for n, m in measures.items()])
-    repeated = with_repeated_words(measured, [*names, *measures])
+    repeated = with_repeated_words(measured, list(measures))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.lit(most_repeated) * F.col("n_words"))
     judged = repeated.withColumn("base_failed", failed)
     joined = judged.join(common, F.col("source") == F.col("_site"), "left")
@@ -95,5 +101,7 @@ def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeat
     text = F.when(F.size("_removed") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
     verdict = ~F.col("base_failed") & (F.col("n_words") - F.col("n_common_words")
                                        >= F.lit(least_left) * F.col("n_words"))
-    return counted.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in names], *measures,
-                          "n_repeat_words", "base_failed", "n_common_words", verdict.alias("kept"))
+    # Again through a generator, so that a filter on the verdict does not repeat the work.
+    result = counted.select(*[F.col(f"`{c}`") for c in names if c != "text"], *measures, "n_repeat_words", "base_failed",
+                            F.inline(F.array(F.struct(text.alias("text"), "n_common_words", verdict.alias("kept")))))
+    return result.select(*[F.col(f"`{c}`") for c in names], *ADDED)
