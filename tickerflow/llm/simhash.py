@@ -24,7 +24,7 @@ from tickerflow.llm.word_tokens import text_slices
 from tickerflow.operators.graph import connected_components
 
 SEED = 42
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Fingerprints that are compared in one piece; larger meetings are split into pairs of parts.
 PART = 20_000
 

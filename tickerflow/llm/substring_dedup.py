@@ -34,7 +34,7 @@ from tickerflow.llm.word_tokens import text_slices
 
 WINDOW = 35
 GROUP = 8  # words in a minimiser
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Super-k-mers of one minimiser that share a bucket; beyond it windows are counted one by one.
 BUCKET = 20_000
 POSITION_BITS = 28
@@ -58,7 +58,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_hashes(line: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word ``line[start:end]``, from running sums over the bytes."""
-    power, inverse = _powers(1 << max(22, (len(line) + 1).bit_length()))
+    power, inverse = _powers(1 << max(20, (len(line) + 1).bit_length()))
     codes = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
     sums = np.zeros(len(line) + 1, np.uint64)
     np.cumsum(codes[line] * power[:len(line)], out=sums[1:])
@@ -263,19 +263,21 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW, bucket: i
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, counts, removed = [], [], []
-            for text, spans in zip(batch.column("text").cast(pa.binary()), batch.column("spans")):
-                text, spans = text.as_py(), spans.as_py()
-                n, cut = len((text or b"").split()), 0
-                if spans:
-                    n, cut, text = _without(text, spans, window)
-                contents.append(text)
-                counts.append(n)
-                removed.append(cut)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(contents, pa.binary()).cast(pa.string()),
-                 pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), *(batch.column(c) for c in carried)],
-                ["doc_id", "text", "n_words", "n_removed", *carried])
+            for first, last in text_slices(batch.column("text"), SLICE_BYTES):
+                part = batch.slice(first, last - first)
+                contents, counts, removed = [], [], []
+                for text, spans in zip(part.column("text").cast(pa.binary()), part.column("spans")):
+                    text, spans = text.as_py(), spans.as_py()
+                    n, cut = len((text or b"").split()), 0
+                    if spans:
+                        n, cut, text = _without(text, spans, window)
+                    contents.append(text)
+                    counts.append(n)
+                    removed.append(cut)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(contents, pa.binary()).cast(pa.string()),
+                     pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), *(part.column(c) for c in carried)],
+                    ["doc_id", "text", "n_words", "n_removed", *carried])
 
     schema = T.StructType([texts.schema["doc_id"], T.StructField("text", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),

@@ -177,8 +177,9 @@ def document_ids(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray
     digest, dictionary = _stored_dictionary(spark, path)
     reader = zstandard.ZstdDecompressor(dict_data=_dictionary(dictionary))
     found = []
-    for row in spark.read.parquet(f"{path}/blocks").where(F.lit(doc_id).between(F.col("first_doc_id"),
-                                                                               F.col("last_doc_id"))).collect():
+    # Null doc_ids come first, so a block may begin with one.
+    holds = (F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= doc_id)) & (F.col("last_doc_id") >= doc_id)
+    for row in spark.read.parquet(f"{path}/blocks").where(holds).collect():
         for i, own in enumerate(row.doc_ids):
             if own == doc_id:
                 begin = row.frame_ends[i - 1] if i else 0

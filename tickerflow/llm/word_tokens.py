@@ -25,11 +25,15 @@ PLAIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 MARKS = r".,;:!?#$%&*"
 PLAIN_WORD = f"^(?P<core>[{PLAIN}]+)(?P<marks>[{MARKS}]*)$"
 ENCODE_AT_ONCE = 20_000
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` with about ``most`` bytes each; a longer text is a range of its own."""
+    """Row ranges of ``texts`` with about ``most`` bytes each; a longer text is a range of its own.
+
+    Workers are used again by later tasks, so what a batch no longer needs goes
+    back to the system afterwards.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     start, held = 0, 0
     for i, size in enumerate(sizes):
@@ -39,6 +43,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         held += size
     if start < len(sizes):
         yield start, len(sizes)
+    pa.default_memory_pool().release_unused()
 
 
 class WordEncoder:
