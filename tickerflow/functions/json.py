@@ -1,9 +1,10 @@
 """Strict JSON reading of text columns.
 
 ``try_parse_json`` reads the first JSON value of a text and ignores anything
-after it. A text holding exactly one document is recognised by wrapping it in
-brackets: ``[<text>]`` is a valid one-element array only when the text is one
-complete JSON value (two documents, or a truncated one, make it invalid).
+after it. A text holding exactly one document is recognised by making it the
+first of two array elements: ``[<text>,0]`` is a two-element array only when the
+text is one complete JSON value. Two documents or a truncated one make it
+invalid, and a stray bracket ends the array before the second element.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 def single_document(text: Column) -> Column:
     """The text's JSON value as a VARIANT when it holds exactly one document, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.element_at(items, 1))
+    return F.when(F.size(items) == 2, F.element_at(items, 1))
 
 
 def variant_kind(v: Column) -> Column:

@@ -28,7 +28,7 @@ def feed_items(polls: DataFrame) -> DataFrame:
     (first label of the feed host). CDATA is unwrapped and entities decoded by
     the XML reader; a malformed body yields no channel and no rows.
     """
-    doc = F.from_xml(F.col("body"), RSS_SCHEMA)
+    doc = F.from_xml(F.col("body"), RSS_SCHEMA, {"ignoreSurroundingSpaces": "false"})
     ok = polls.where(F.col("status") == 200).select("poll_id", "feed_url", "fetched_at", doc.alias("doc"))
     items = ok.select("poll_id", "fetched_at", X.feed_source(F.col("feed_url")).alias("feed_name"),
                       F.posexplode(F.col("doc.channel.item")).alias("p", "item"))

@@ -24,11 +24,6 @@ def priced(clean: DataFrame) -> DataFrame:
             .withColumn("market_date", TM.market_date(F.col("fetched_at"))))
 
 
-def _first_last(order: Column):
-    """(open, close): the price at the least / greatest ``order``."""
-    return F.min_by("matchedPrice", order), F.max_by("matchedPrice", order)
-
-
 def daily_bars(clean: DataFrame) -> DataFrame:
     """Per symbol and market date: OHLC, reference price, change, traded quantity.
 

@@ -124,18 +124,24 @@ def type_quote_fields(raw: DataFrame) -> DataFrame:
     return raw.select(*control, *raw_keys, *typed)
 
 
-def clean_quotes(raw: DataFrame, profiles: DataFrame, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+def clean_quotes(raw: DataFrame, profiles: DataFrame | None, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
     """The clean, company-enriched quote table from raw board rows.
 
     Returns the 40 clean columns, ``request_exchange`` and the ``extra``
     control columns (``fetched_at``, ``snapshot_stamp``, ``company_matched``...).
+    Without ``profiles`` no company is looked up and its attributes have their
+    defaults, for jobs that use none of them.
     """
     deliveries = distinct_deliveries(raw.drop("landed_at") if "landed_at" in raw.columns else raw)
     typed = type_quote_fields(deliveries)
     # The lookup uses the raw key text: a null symbol or exchange never matches.
     keyed = (typed.withColumnRenamed("stockSymbol", "_clean_symbol").withColumnRenamed("exchange", "_clean_exchange")
              .withColumnRenamed("_raw_symbol", "stockSymbol").withColumnRenamed("_raw_exchange", "exchange"))
-    enriched = attach_company(keyed, profiles)
+    if profiles is None:
+        enriched = keyed.withColumns({c: F.lit(COMPANY_DEFAULTS[c]) for c in COMPANY_COLUMNS}
+                                     | {"company_matched": F.lit(False)})
+    else:
+        enriched = attach_company(keyed, profiles)
     out = (enriched.drop("stockSymbol", "exchange")
            .withColumnRenamed("_clean_symbol", "stockSymbol").withColumnRenamed("_clean_exchange", "exchange")
            .withColumn("time_stamp", TM.stamp_to_iso(F.col("snapshot_stamp"))))

@@ -16,41 +16,46 @@ def _clean(spark: SparkSession, root: str, extra=("fetched_at", "company_matched
                         extra=extra)
 
 
+def _quotes_alone(spark: SparkSession, root: str) -> DataFrame:
+    """Clean quotes for jobs that need no company attribute, so no company join runs."""
+    return clean_quotes(read_table(spark, root, "board_snapshots"), None)
+
+
 def clean_board_quotes(spark: SparkSession, root: str) -> DataFrame:
     """The 40-column clean quote table plus the requested exchange, one row per raw delivery."""
     return _clean(spark, root, extra=()).select(*CLEAN_QUOTE_NAMES, "request_exchange")
 
 
 def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_symbol_summary(_clean(spark, root))
+    return M.daily_symbol_summary(_quotes_alone(spark, root))
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
-    return M.minute_bars(_clean(spark, root))
+    return M.minute_bars(_quotes_alone(spark, root))
 
 
 def spread_stats_daily(spark: SparkSession, root: str) -> DataFrame:
-    return M.spread_stats_daily(_clean(spark, root))
+    return M.spread_stats_daily(_quotes_alone(spark, root))
 
 
 def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return M.approx_spread_quantiles(_clean(spark, root))
+    return M.approx_spread_quantiles(_quotes_alone(spark, root))
 
 
 def approx_median_trade_size(spark: SparkSession, root: str) -> DataFrame:
-    return M.approx_median_trade_size(_clean(spark, root))
+    return M.approx_median_trade_size(_quotes_alone(spark, root))
 
 
 def top_movers_daily(spark: SparkSession, root: str, k: int = 10, direction: str = "up") -> DataFrame:
-    return M.top_movers(M.daily_bars(_clean(spark, root)), k=k, direction=direction)
+    return M.top_movers(M.daily_bars(_quotes_alone(spark, root)), k=k, direction=direction)
 
 
 def price_limit_hits(spark: SparkSession, root: str) -> DataFrame:
-    return M.price_limit_hits(_clean(spark, root))
+    return M.price_limit_hits(_quotes_alone(spark, root))
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return M.market_breadth(_clean(spark, root))
+    return M.market_breadth(_quotes_alone(spark, root))
 
 
 def sector_daily_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +63,7 @@ def sector_daily_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_book_imbalance_daily(spark: SparkSession, root: str) -> DataFrame:
-    return M.order_book_imbalance_daily(_clean(spark, root))
+    return M.order_book_imbalance_daily(_quotes_alone(spark, root))
 
 
 def unmatched_quote_symbols(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ to the checkpoint.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,12 +161,20 @@ class MinuteBarStream:
         judged.unpersist()
         self.emit(batch_id)
 
-    def ontime_rows(self, upto_batch: int) -> DataFrame:
+    def ontime_rows(self, upto_batch: int, recent: Column) -> DataFrame:
+        """Stored on-time rows that meet ``recent``, one per delivery.
+
+        Copies of a delivery share their fetch time, so the filter comes first
+        and only recent rows are shuffled.
+        """
         stored = read_or_empty(self.spark, self.path("ontime"), _ONTIME).where(F.col(BATCH) <= upto_batch)
-        return stored.dropDuplicates(["delivery_id"]).drop(BATCH, "delivery_id")
+        return stored.where(recent).dropDuplicates(["delivery_id"]).drop(BATCH, "delivery_id")
 
     def emit(self, batch_id: int, flush: bool = False) -> None:
-        """Write the bars that closed with this batch (every open bar when ``flush``).
+        """Write the bars that closed with this batch; with ``flush``, the bars still open instead.
+
+        Open bars have a table of their own, since a later run may still change
+        them: it must find them absent from the closed ones.
 
         A bar is closed once its minute ended at least 10 minutes before the
         latest fetch: later on-time rows are fetched after that. On-time rows
@@ -174,22 +182,22 @@ class MinuteBarStream:
         the previous closing horizon on are read.
         """
         progress = read_or_empty(self.spark, self.path("progress"), _PROGRESS)
-        rows = self.ontime_rows(batch_id)
         reach = F.lit(LATE_AFTER_MICROS + TM.MICROS_PER_MINUTE)
         previous = progress.where(F.col(BATCH) < batch_id).agg(F.max("max_fetched_at")).scalar()
-        rows = rows.where(F.coalesce(F.unix_micros("fetched_at") >= F.unix_micros(previous) - reach
-                                     - F.lit(TM.MICROS_PER_MINUTE), F.lit(True)))
-        bars = bars_of(rows)
+        recent = F.coalesce(F.unix_micros("fetched_at") >= F.unix_micros(previous) - reach
+                            - F.lit(TM.MICROS_PER_MINUTE), F.lit(True))
+        bars = bars_of(self.ontime_rows(batch_id, recent))
         emitted = read_or_empty(self.spark, self.path("bars"), _EMITTED).where(F.col(BATCH) != batch_id)
         bars = bars.join(emitted.select("stockSymbol", "exchange", "minute"),
                          ["stockSymbol", "exchange", "minute"], "left_anti")
         if not flush:
             latest = progress.where(F.col(BATCH) <= batch_id).agg(F.max("max_fetched_at")).scalar()
             bars = bars.where(F.unix_micros("minute") <= F.unix_micros(latest) - reach)
-        overwrite_partitions(bars.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.path("bars"), [BATCH])
+        overwrite_partitions(bars.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
+                             self.path("open_bars" if flush else "bars"), [BATCH])
 
 
-# Partition id of the bars written when a finished stream flushes its open bars.
+# Partition id of the open bars, which every flush replaces.
 FLUSH_BATCH = 2 ** 62
 
 
@@ -204,4 +212,7 @@ def run_minute_bar_stream(spark: SparkSession, landing: str, state_root: str,
 
 
 def stored_bars(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_or_empty(spark, f"{state_root}/bars", _EMITTED).drop(BATCH)
+    """Closed bars, and of the bars open at the last flush those that have not closed since."""
+    closed = read_or_empty(spark, f"{state_root}/bars", _EMITTED).drop(BATCH)
+    still_open = read_or_empty(spark, f"{state_root}/open_bars", _EMITTED).drop(BATCH)
+    return closed.unionByName(still_open.join(closed, ["stockSymbol", "exchange", "minute"], "left_anti"))
