@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickerflow.llm.tables import kept
 
 SAMPLE = 10_000  # vectors that the centres are fitted on
-VECTORS_PER_LIST = 800
+VECTORS_PER_LIST = 4000
 MOST_LISTS = 1024
 PROBED = 0.75  # share of the lists that each query probes
 BLOCK = 4096  # candidates in one block of a list
