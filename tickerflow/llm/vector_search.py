@@ -30,6 +30,7 @@ MOST_LISTS = 1024
 PROBED = 0.75  # share of the lists that each query probes
 BLOCK = 4096  # candidates in one block of a list
 QUERIES = 1024  # queries that meet a block at once
+HELD = 50_000  # queries whose best vectors a task holds before it passes them on
 COLUMNS = 16  # dimensions in a column block
 DOUBT = 3.0  # how far a partial distance must exceed its bound, in standard errors
 
@@ -174,21 +175,33 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
     query_parts = F.lit(1 + queries.count() // QUERIES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The best of each query so far, over all blocks that this task scans.
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for i in range(len(batch)):
                 asked, near = (batch.column(name)[i].values for name in ("queries", "vectors"))
                 asked_ids, ids = (x.field("vec_id").to_numpy() for x in (asked, near))
                 wanted, given = (_matrix(x.field("embedding")) for x in (asked, near))
                 found = scan_block(space.place(wanted, query=True), space.place(given), k + 1)
-                rows = []
-                for query_id, query, places in zip(asked_ids, wanted, found):
+                for query_id, query, places in zip(asked_ids.tolist(), wanted, found):
                     places = places[ids[places] != query_id]
                     # Summed row by row, so that equal vectors have equal products.
-                    products = (given[places] * query).sum(1)
-                    best = _best(products, ids[places], k)
-                    rows.append((np.full(len(best), query_id), ids[places][best], products[best]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 ["query_id", "vec_id", "score"])
+                    own, products = ids[places], (given[places] * query).sum(1)
+                    if query_id in best:
+                        own, products = (np.concatenate(x) for x in zip(best[query_id], (own, products)))
+                    order = _best(products, own, k)
+                    best[query_id] = own[order], products[order]
+                if len(best) > HELD:
+                    yield gathered(best)
+                    best = {}
+        if best:
+            yield gathered(best)
+
+    def gathered(best: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, products = (np.concatenate(x) for x in zip(*best.values()))
+        queries = np.repeat(np.fromiter(best, np.int64, len(best)), [len(own) for own, _ in best.values()])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries, ids, products)],
+                                          ["query_id", "vec_id", "score"])
 
     met = blocks(probes, query_parts, "queries").join(blocks(placed, list_parts, "vectors"), "list")
     pairs = met.select("queries", "vectors").mapInArrow(scan, "query_id long, vec_id long, score double")
