@@ -192,10 +192,10 @@ def test_clean_partition_replay_replaces_only_its_snapshot(spark, tmp_path):
                                    board_row(stockSymbol="BBB", exchange="hose", matchedPrice="20",
                                              snapshot_stamp="03-04-2024-02-01-08")], BOARD_SNAPSHOTS)
     out = str(tmp_path / "clean")
-    write_clean_quotes(clean_quotes(first, profiles), out)
+    write_clean_quotes(clean_quotes(first, profiles, extra=("snapshot_stamp",)), out)
     replay = spark.createDataFrame([board_row(stockSymbol="AAA", exchange="hose", matchedPrice="11")], BOARD_SNAPSHOTS)
-    write_clean_quotes(clean_quotes(replay, profiles), out)
-    write_clean_quotes(clean_quotes(replay, profiles), out)
+    write_clean_quotes(clean_quotes(replay, profiles, extra=("snapshot_stamp",)), out)
+    write_clean_quotes(clean_quotes(replay, profiles, extra=("snapshot_stamp",)), out)
     got = sorted((r.stockSymbol, r.matchedPrice) for r in spark.read.parquet(out).collect())
     assert got == [("AAA", 11.0), ("BBB", 20.0)]
 

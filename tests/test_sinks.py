@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators.board import landed_rows, snapshot_pointers
 from tickerflow.operators.configs import accepted_configs
-from tickerflow.plans import quotes
+from tickerflow.operators.quotes import clean_quotes
 from tickerflow.sinks import jobs as K
 from tickerflow.sources.tables import read_table
 
@@ -28,7 +28,8 @@ def test_landing_and_pointers_replay_idempotently(spark, sf001, tmp_path):
 
 
 def test_clean_documents_have_unique_stable_ids(spark, sf001, tmp_path):
-    clean = quotes.clean_board_quotes(spark, sf001)
+    clean = clean_quotes(read_table(spark, sf001, "board_snapshots"), read_table(spark, sf001, "company_profiles"),
+                         extra=("snapshot_stamp",))
     out = str(tmp_path / "docs")
     K.write_quote_documents(clean, out)
     first = {r.doc_id for r in spark.read.json(out).select("doc_id").collect()}

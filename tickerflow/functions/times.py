@@ -148,3 +148,8 @@ def pub_date_micros(pub_date: Column) -> Column:
 def normalize_pub_date(pub_date: Column) -> Column:
     """A feed ``pubDate`` as ``yyyy-MM-ddTHH:mm:ss`` UTC text, or null when unreadable."""
     return iso_from_micros(pub_date_micros(pub_date))
+
+
+def snapshot_day(stamp: Column) -> Column:
+    """Market date of a snapshot stamp, 1970-01-01 where the stamp cannot be read."""
+    return F.coalesce(market_date(stamp_instant(stamp)), F.lit("1970-01-01").cast("date"))
