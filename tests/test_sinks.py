@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.frames import rows_of_spark
 from tickerflow.operators.board import landed_rows, snapshot_pointers
 from tickerflow.operators.configs import accepted_configs
 from tickerflow.operators.quotes import clean_quotes
+from tickerflow.plans import board, feeds, news
 from tickerflow.sinks import jobs as K
 from tickerflow.sources.tables import read_table
 
@@ -52,7 +55,6 @@ def test_configs_written_as_json_lines_replace_previous_output(spark, sf001, tmp
 
 
 def test_batch_article_job_writes_each_sink_once(spark, sf001, tmp_path):
-    from tickerflow.plans import news
     from tickerflow.sources.tables import read_archive
     state = str(tmp_path / "articles")
     news.run_article_job(spark, sf001, state)
@@ -60,3 +62,20 @@ def test_batch_article_job_writes_each_sink_once(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{state}/documents").count() == news.article_ingest(spark, sf001).count()
     assert spark.read.parquet(f"{state}/mentions").count() == news.article_mentions(spark, sf001).count()
     assert read_archive(spark, str(tmp_path / "missing")).count() == 0
+
+
+@pytest.mark.parametrize("stored, computed", [
+    (news.store_new_articles, news.article_ingest), (news.store_mentions, news.article_mentions),
+    (feeds.publish_feed_articles, feeds.crawl_feed_articles), (board.republish_configs, board.publish_configs)])
+def test_storing_jobs_return_what_they_compute(spark, sf0001, stored, computed):
+    got, expected = stored(spark, sf0001), computed(spark, sf0001)
+    assert got.dtypes == expected.dtypes
+    assert rows_of_spark(got) == rows_of_spark(expected)
+
+
+def test_article_job_leaves_stream_batches_alone(spark, sf0001, tmp_path):
+    state = str(tmp_path / "articles")
+    news.run_article_job(spark, sf0001, state, batch_id=0)
+    first = spark.read.parquet(f"{state}/documents").count()
+    news.run_article_job(spark, sf0001, state)
+    assert spark.read.parquet(f"{state}/documents").where("batch_id = 0").count() == first > 0

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.operators import board as B
 from tickerflow.operators.configs import decode_pointers, parse_configs, resolve_pointers
 from tickerflow.plans.sqlparts import market_date
 from tickerflow.schemas import BOARD_PAYLOAD_FIELDS, BOARD_TEXT_FIELDS
 from tickerflow.functions.numbers import NUMBER_PATTERN
+from tickerflow.session import state_folder
+from tickerflow.sinks.jobs import write_configs
 from tickerflow.sources.tables import read_table
 
 
@@ -43,6 +46,16 @@ def publish_configs(spark: SparkSession, root: str) -> DataFrame:
     return parse_configs(read_table(spark, root, "source_configs")).where("accepted").drop("accepted")
 
 
+def republish_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Write accepted configurations as JSON lines beside a list of the rejected files; return what was written."""
+    state = state_folder(spark, "configs")
+    configs = parse_configs(read_table(spark, root, "source_configs"))
+    accepted = configs.where("accepted").drop("accepted")
+    write_configs(accepted, f"{state}/accepted")
+    write_configs(configs.where(~F.col("accepted")).select("config_dir"), f"{state}/rejected")
+    return spark.read.schema(accepted.schema).json(f"{state}/accepted")
+
+
 def resolve_snapshot_pointers(spark: SparkSession, root: str) -> DataFrame:
     pointers = decode_pointers(read_table(spark, root, "bus_messages"))
     return resolve_pointers(pointers, read_table(spark, root, "source_configs"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickerflow.functions import times as TM
 from tickerflow.operators import feeds as FD
 from tickerflow.plans.sqlparts import market_date
+from tickerflow.session import state_folder
+from tickerflow.sinks.files import publish_messages
 from tickerflow.sources.tables import read_table
 
 
@@ -15,6 +17,16 @@ def crawl_feed_articles(spark: SparkSession, root: str) -> DataFrame:
     return FD.raw_articles(read_table(spark, root, "rss_polls"), read_table(spark, root, "article_pages"))
 
 
+def publish_feed_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Store the raw article records, publish one message per poll from them, and return the stored records."""
+    state = state_folder(spark, "feed_articles")
+    records = crawl_feed_articles(spark, root)
+    records.write.parquet(f"{state}/records")
+    stored = spark.read.schema(records.schema).parquet(f"{state}/records")
+    publish_messages(FD.article_batches(stored), f"{state}/messages", "article", [])
+    return stored
+
+
 def feed_item_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return FD.item_lifecycle(read_table(spark, root, "rss_polls"))
 

@@ -16,8 +16,9 @@ from tickerflow.functions import times as TM
 from tickerflow.functions.text import NON_WORD_PATTERN
 from tickerflow.plans.sqlparts import iso_market_date
 from tickerflow.schemas import ARTICLE_COLUMNS
+from tickerflow.session import state_folder
 from tickerflow.sources.tables import read_table
-from tickerflow.streaming.articles import ArticleStream
+from tickerflow.streaming.articles import ArticleStream, stored_documents, stored_mentions
 
 
 def _ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,38 @@ def article_mentions(spark: SparkSession, root: str) -> DataFrame:
     return NW.mentions(_ingested(spark, root))
 
 
+# Streams number their micro-batches from 0, so the job keeps clear of their partitions.
+BATCH_JOB_ID = -1
+
+
+def run_article_job(spark: SparkSession, root: str, state_root: str, batch_id: int = BATCH_JOB_ID) -> ArticleStream:
+    """Run the article job over the whole message log once, with all its sinks.
+
+    Appends new rows to the archive, stores tagged documents, indexes one
+    mention document per tag occurrence and records rejected input under
+    ``state_root``; running it again with the same ``batch_id`` rewrites the
+    same partitions.
+    """
+    job = ArticleStream(spark, state_root, read_table(spark, root, "article_archive"),
+                        read_table(spark, root, "company_profiles"), keep_counts=True)
+    job(read_table(spark, root, "bus_messages"), batch_id)
+    return job
+
+
+def store_new_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Run the article job in a new state folder and return the tagged articles that it stored."""
+    state = state_folder(spark, "articles")
+    run_article_job(spark, root, state)
+    return stored_documents(spark, state)
+
+
+def store_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Run the article job in a new state folder and return the mention documents that it stored."""
+    state = state_folder(spark, "mentions")
+    run_article_job(spark, root, state)
+    return stored_mentions(spark, state)
+
+
 def article_listing(spark: SparkSession, root: str) -> DataFrame:
     return NW.with_listing_total(_ingested(spark, root).select(*ARTICLE_COLUMNS))
 
@@ -268,17 +301,3 @@ WITH t AS (SELECT DISTINCT newsId, newsDate, newsGroup, unnest(tagCodes) AS tag
 SELECT tag, newsDate, count(*) AS n_items, count(*) FILTER (WHERE newsGroup = 'company_news') AS n_company_news
 FROM t WHERE tag IS NOT NULL GROUP BY ALL
 """
-
-
-def run_article_job(spark: SparkSession, root: str, state_root: str, batch_id: int = 0):
-    """Run the article job over the whole message log once, with all its sinks.
-
-    Appends new rows to the archive, stores tagged documents, indexes one
-    mention document per tag occurrence and records rejected input under
-    ``state_root``; running it again with the same ``batch_id`` rewrites the
-    same partitions.
-    """
-    job = ArticleStream(spark, state_root, read_table(spark, root, "article_archive"),
-                        read_table(spark, root, "company_profiles"), keep_counts=True)
-    job(read_table(spark, root, "bus_messages"), batch_id)
-    return job
