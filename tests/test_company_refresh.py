@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.frames import rows_of_spark
 from tickerflow.operators import company_refresh as R
 from tickerflow.operators.companies import latest_dimension
+from tickerflow.plans.companies import refresh_from_responses
 from tickerflow.sources.tables import read_table
 
 
@@ -37,14 +38,13 @@ def test_listing_and_profile_decoding(spark):
     assert spark.range(1).select(symbol, exchange).first() == ("CAAA01-x", "hose")
 
 
-def test_refresh_chain_reproduces_latest_dimension(spark, sf001):
+def test_refresh_chain_reproduces_latest_dimension(spark, sf001, tmp_path):
     profiles = read_table(spark, sf001, "company_profiles")
     runs = [r.refresh_at for r in profiles.select("refresh_at").distinct().orderBy("refresh_at").collect()]
     dim = None
     for refresh_at in runs:
         listing, profile = responses_of_refresh(profiles, refresh_at)
-        listed = R.attach_profiles(R.decode_listings(listing), R.decode_profiles(profile))
-        dim = R.refresh_dimension(listed, dim, refresh_at).checkpoint()
+        dim = refresh_from_responses(listing, profile, dim, refresh_at, str(tmp_path))
     expected = latest_dimension(profiles).select("stockSymbol", "exchange", F.col("source_refresh_at").alias("refresh_at"),
                                                  F.col("source_list_pos").alias("list_pos"))
     got = dim.select("stockSymbol", "exchange", "refresh_at", "list_pos")

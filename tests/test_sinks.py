@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import rows_of_spark
-from tickerflow.operators.board import landed_rows, snapshot_pointers
-from tickerflow.operators.configs import accepted_configs
+from tickerflow.operators.board import landed_rows, lost_pointers, snapshot_pointers
+from tickerflow.operators.configs import POINTER_TOPIC, accepted_configs, decode_pointers, resolve_pointers
+from tickerflow.operators.news import archive_mentions
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.plans import board, feeds, news
 from tickerflow.sinks import jobs as K
@@ -79,3 +80,19 @@ def test_article_job_leaves_stream_batches_alone(spark, sf0001, tmp_path):
     first = spark.read.parquet(f"{state}/documents").count()
     news.run_article_job(spark, sf0001, state)
     assert spark.read.parquet(f"{state}/documents").where("batch_id = 0").count() == first > 0
+
+
+def test_republished_pointers_are_lost_no_more(spark, sf001):
+    lost = board.lost_snapshot_pointers(spark, sf001)
+    assert lost.count() > 0
+    messages = K.pointer_messages(lost).select(F.lit(0).alias("msg_id"), F.lit(POINTER_TOPIC).alias("topic"),
+                                               F.col("value").cast("binary").alias("value"))
+    heard = resolve_pointers(decode_pointers(messages), read_table(spark, sf001, "source_configs"))
+    assert lost_pointers(lost, heard).count() == 0
+
+
+def test_archive_mentions_have_unique_ids(spark, odd):
+    tagged = news.retag_archive(spark, odd)
+    mentions = archive_mentions(tagged)
+    tokens = sum(len(row.tag.split()) for row in tagged.select("tag").collect())
+    assert mentions.count() == mentions.select("mention_id").distinct().count() == tokens > 0

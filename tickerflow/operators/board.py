@@ -47,6 +47,13 @@ def snapshot_pointers(landed: DataFrame, configs: DataFrame) -> DataFrame:
                       F.col("snapshot_stamp").alias("time_stamp"), "n_rows")
 
 
+def lost_pointers(pointers: DataFrame, resolved: DataFrame) -> DataFrame:
+    """``pointers`` of snapshots that no accepted pointer message in ``resolved`` names."""
+    heard = resolved.where("accepted").select(F.col("exchange").alias("request_exchange"),
+                                              F.col("time_stamp").alias("snapshot_stamp")).distinct()
+    return pointers.join(heard, SNAPSHOT, "left_anti")
+
+
 def quote_field_quality(raw: DataFrame) -> DataFrame:
     """Per payload field: rows, nulls, blanks and (numeric fields) unreadable values.
 

@@ -178,19 +178,77 @@ def unmatched_quote_symbols(clean: DataFrame) -> DataFrame:
 
 
 def index_group_quotes(clean: DataFrame, members: DataFrame, group: str = "TOP30") -> DataFrame:
-    """Clean quotes of one index group's members, membership valid on the quote's market date.
+    """Clean quotes of one index group's members, membership valid on the quote's market date."""
+    kept = _valid_member_rows(clean, members, group, TM.market_date(TM.iso_instant(F.col("time_stamp"))))
+    return kept.select(F.lit(group).alias("group_code"), *clean.columns)
 
-    A semi join keeps each quote row once however many membership rows match.
-    Membership is a small, fixed table and is broadcast.
+
+def _valid_member_rows(clean: DataFrame, members: DataFrame, group: str, day: Column) -> DataFrame:
+    """Clean rows of symbols that belong to the group on ``day``.
+
+    A semi join keeps each row once however many membership rows match.
     """
     m = members.where(F.col("group_code") == group).select(
         F.col("stockSymbol").alias("_m_symbol"), F.col("exchange").alias("_m_exchange"), "valid_from", "valid_to")
-    q = clean.withColumn("_md", TM.market_date(TM.iso_instant(F.col("time_stamp"))))
+    q = clean.withColumn("_md", day)
     cond = ((q["stockSymbol"] == F.col("_m_symbol")) & (q["exchange"] == F.col("_m_exchange"))
             & (F.col("valid_from") <= q["_md"])
             & (F.col("valid_to").isNull() | (F.col("valid_to") >= q["_md"])))
-    kept = q.join(F.broadcast(m), cond, "left_semi")
-    return kept.select(F.lit(group).alias("group_code"), *[c for c in clean.columns if c != "_md"])
+    return q.join(m, cond, "left_semi").drop("_md")
+
+
+def group_index_levels(clean: DataFrame, members: DataFrame, group: str = "TOP30") -> DataFrame:
+    """Level of an index group in every minute in which a member traded.
+
+    The level is 100 times the members' market value over their value at the
+    reference prices. A member's latest row of a minute stands for it until its
+    next one on the same market date: each such row is repeated for the minutes
+    it covers, so the work grows with members and minutes, not with quotes.
+    """
+    sound = (F.col("matchedPrice") > 0) & (F.col("refPrice") > 0) & (F.col("sharesoutstanding") > 0)
+    rows = _valid_member_rows(priced(clean).where(sound), members, group, TM.market_date(F.col("fetched_at")))
+    number = F.floor(F.unix_micros("fetched_at") / F.lit(TM.MICROS_PER_MINUTE))
+    latest = F.max_by(F.struct("matchedPrice", "refPrice", "sharesoutstanding"),
+                      F.struct("fetched_at", "matchedPrice", "refPrice"))
+    bars = rows.groupBy(*SYMBOL, "market_date", number.alias("minute")).agg(latest.alias("q"))
+    minutes = bars.select("minute").distinct()
+    day_end = (F.datediff(F.col("market_date"), F.lit("1970-01-01").cast("date")) + 1) * F.lit(24 * 60) \
+        - F.lit(TM.MARKET_OFFSET_HOURS * 60)
+    following = F.lead("minute").over(Window.partitionBy(*SYMBOL, "market_date").orderBy("minute"))
+    standing = (bars.withColumn("until", F.coalesce(following, day_end.cast("long")) - 1)
+                .select("market_date", "q.*", F.explode(F.sequence("minute", "until")).alias("minute"))
+                .join(minutes, "minute", "left_semi"))
+    value, base = (F.sum(F.col(price) * F.col("sharesoutstanding")) for price in ("matchedPrice", "refPrice"))
+    return (standing.groupBy("minute", "market_date")
+            .agg(F.count(F.lit(1)).alias("n_members"), (100 * value / base).alias("index_level"))
+            .select(F.lit(group).alias("group_code"),
+                    F.timestamp_micros(F.col("minute") * F.lit(TM.MICROS_PER_MINUTE)).alias("minute"),
+                    "market_date", "n_members", "index_level"))
+
+
+def bar_indicators(bars: DataFrame, average: int = 20, strength: int = 14) -> DataFrame:
+    """Chart indicators of each symbol's one-minute bars, in order of minute.
+
+    sma and bands: the mean of the last ``average`` closes, and two population
+    standard deviations around it. rsi: the share of rises in the last
+    ``strength`` changes of the close, in percent; null when nothing changed. All
+    are null until there are enough bars. A symbol has at most one bar a minute,
+    so its window stays small however often it is quoted.
+    """
+    order = Window.partitionBy(*SYMBOL).orderBy("minute")
+    last_closes, last_changes = (order.rowsBetween(1 - n, 0) for n in (average, strength))
+    mean = F.when(F.count("close").over(last_closes) == average, F.avg("close").over(last_closes))
+    changes = bars.select(*SYMBOL, "minute", "close", mean.alias("mean"),
+                          F.stddev_pop("close").over(last_closes).alias("spread"),
+                          (F.col("close") - F.lag("close").over(order)).alias("change"))
+    moves = F.sum(F.abs("change")).over(last_changes)
+    rises = F.sum(F.greatest(F.col("change"), F.lit(0.0))).over(last_changes)
+    enough = F.count("change").over(last_changes) == strength
+    return changes.select(
+        *SYMBOL, "minute", "close", F.col("mean").alias(f"sma_{average}"),
+        (F.col("mean") - 2 * F.col("spread")).alias("lower_band"),
+        (F.col("mean") + 2 * F.col("spread")).alias("upper_band"),
+        F.when(enough & (moves > 0), 100 * rises / moves).alias(f"rsi_{strength}"))
 
 
 def foreign_net_flow_daily(raw: DataFrame) -> DataFrame:

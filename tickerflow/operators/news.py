@@ -136,6 +136,25 @@ def ingest(messages: DataFrame, archive: DataFrame, profiles: DataFrame) -> Data
     return tag_articles(new, ticker_dictionary(profiles)).select(*ROW_KEY, *ARTICLE_COLUMNS)
 
 
+def tag_archive(archive: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Archived articles with their ``tag``; each distinct content is tagged once.
+
+    The archive has no row key, and rows may repeat, so tags are found per
+    content and joined back on its digest.
+    """
+    keyed = archive.withColumn("_content", F.sha2("content", 256))
+    contents = keyed.select("_content", "content").dropDuplicates(["_content"])
+    tags = tag_articles(contents, dictionary, key=["_content"]).where(F.col("tag") != "").select("_content", "tag")
+    return (keyed.join(tags, "_content", "left").withColumn("tag", F.coalesce("tag", F.lit("")))
+            .select(*ARTICLE_COLUMNS))
+
+
+def archive_mentions(tagged: DataFrame) -> DataFrame:
+    """``mentions`` of tagged archive rows; rows that share an id are numbered in the order of their values."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*[c for c in ARTICLE_COLUMNS if c != "id"]))
+    return mentions(tagged.withColumns({"msg_id": F.lit(ARCHIVE_MSG_ID).cast("bigint"), "item_pos": place}))
+
+
 def mentions(tagged: DataFrame) -> DataFrame:
     """One row per tag token occurrence, with a deterministic ``mention_id``.
 

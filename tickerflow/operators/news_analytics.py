@@ -94,8 +94,8 @@ def last_price_asof(events: DataFrame, priced: DataFrame) -> DataFrame:
 
     Ties in fetch time go to the higher price. Priced rows are first reduced
     map-side to the last price per symbol and minute, so a heavily traded
-    symbol contributes at most one row per minute to the ordered scan that
-    carries prices forward; rows inside the event's own minute are checked
+    symbol contributes at most one row per minute to the ordered scans, one per
+    day, that carry prices forward; rows inside the event's own minute are checked
     exactly through an equi-join on (symbol, minute).
 
     ``events`` has (ev_key, symbol, t); ``priced`` has (symbol, fetched_at,
@@ -115,11 +115,17 @@ def last_price_asof(events: DataFrame, priced: DataFrame) -> DataFrame:
     # The last price of any strictly earlier minute, carried forward in time
     # order; an event sorts before its own minute's bar.
     stream = (per_minute.select("symbol", "minute", "price", F.lit(None).cast("string").alias("ev_key"))
-              .unionByName(ev.select("symbol", "minute", F.lit(None).cast("double").alias("price"), "ev_key")))
-    w = (Window.partitionBy("symbol").orderBy(F.col("minute"), F.col("ev_key").isNull())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (stream.withColumn("prev_price", F.last("price", ignorenulls=True).over(w))
-               .where(F.col("ev_key").isNotNull())
-               .select("ev_key", "prev_price"))
+              .unionByName(ev.select("symbol", "minute", F.lit(None).cast("double").alias("price"), "ev_key"))
+              .withColumn("day", TM.day_of_micros(F.unix_micros("minute"))))
+    earlier = Window.unboundedPreceding, -1
+    w = Window.partitionBy("symbol", "day").orderBy(F.col("minute"), F.col("ev_key").isNull()).rowsBetween(*earlier)
+    # Prices of earlier days come from one row per symbol and day.
+    traded = F.when(F.col("price").isNotNull(), F.col("minute"))
+    days = stream.groupBy("symbol", "day").agg(F.max_by("price", traded).alias("last_price"))
+    days = days.select("symbol", "day", F.last("last_price", ignorenulls=True).over(
+        Window.partitionBy("symbol").orderBy("day").rowsBetween(*earlier)).alias("day_before"))
+    carried = (stream.withColumn("same_day", F.last("price", ignorenulls=True).over(w))
+               .where(F.col("ev_key").isNotNull()).join(days, ["symbol", "day"])
+               .select("ev_key", F.coalesce("same_day", "day_before").alias("prev_price")))
     return (events.select("ev_key").join(same_minute, "ev_key", "left").join(carried, "ev_key", "left")
             .select("ev_key", F.coalesce("same_price", "prev_price").alias("price")))

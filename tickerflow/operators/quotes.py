@@ -124,15 +124,19 @@ def type_quote_fields(raw: DataFrame) -> DataFrame:
     return raw.select(*control, *raw_keys, *typed)
 
 
-def clean_quotes(raw: DataFrame, profiles: DataFrame | None, extra: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+def clean_quotes(raw: DataFrame, profiles: DataFrame | None, extra: tuple[str, ...] = ("fetched_at",),
+                 copies: bool = False) -> DataFrame:
     """The clean, company-enriched quote table from raw board rows.
 
     Returns the 40 clean columns, ``request_exchange`` and the ``extra``
     control columns (``fetched_at``, ``snapshot_stamp``, ``company_matched``...).
     Without ``profiles`` no company is looked up and its attributes have their
-    defaults, for jobs that use none of them.
+    defaults, for jobs that use none of them. With ``copies``, repeated deliveries
+    stay: jobs that only take extremes and distinct counts need no shuffle of
+    whole rows to remove them.
     """
-    deliveries = distinct_deliveries(raw.drop("landed_at") if "landed_at" in raw.columns else raw)
+    raw = raw.drop("landed_at")
+    deliveries = raw if copies else distinct_deliveries(raw)
     typed = type_quote_fields(deliveries)
     # The lookup uses the raw key text: a null symbol or exchange never matches.
     keyed = (typed.withColumnRenamed("stockSymbol", "_clean_symbol").withColumnRenamed("exchange", "_clean_exchange")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import board as B
-from tickerflow.operators.configs import decode_pointers, parse_configs, resolve_pointers
+from tickerflow.operators.configs import POINTER_TOPIC, decode_pointers, parse_configs, resolve_pointers
 from tickerflow.plans.sqlparts import market_date
 from tickerflow.schemas import BOARD_PAYLOAD_FIELDS, BOARD_TEXT_FIELDS
 from tickerflow.functions.numbers import NUMBER_PATTERN
 from tickerflow.session import state_folder
-from tickerflow.sinks.jobs import write_configs
+from tickerflow.sinks.jobs import pointer_messages, write_configs
+from tickerflow.sinks.files import publish_messages
 from tickerflow.sources.tables import read_table
 
 
@@ -61,6 +62,21 @@ def resolve_snapshot_pointers(spark: SparkSession, root: str) -> DataFrame:
     return resolve_pointers(pointers, read_table(spark, root, "source_configs"))
 
 
+def lost_snapshot_pointers(spark: SparkSession, root: str) -> DataFrame:
+    """Pointers of landed snapshots that no accepted message on the log names."""
+    return B.lost_pointers(land_board_snapshots(spark, root), resolve_snapshot_pointers(spark, root))
+
+
+def republish_lost_pointers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the pointers that were lost, publish one message for each, and return what was stored."""
+    state = state_folder(spark, "lost_pointers")
+    lost = lost_snapshot_pointers(spark, root)
+    lost.write.parquet(f"{state}/pointers")
+    stored = spark.read.schema(lost.schema).parquet(f"{state}/pointers")
+    publish_messages(pointer_messages(stored), f"{state}/messages", POINTER_TOPIC, [])
+    return stored
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) stating the expected results of the jobs above.
 
@@ -154,3 +170,9 @@ SELECT f.msg_id, f.data_dir, f.config_dir, f.time_stamp, c.data, c.exchange, c.h
                 AND c.data = 'board_quote_api' AND c.exchange IS NOT NULL, false) AS accepted
 FROM f LEFT JOIN ({_CONFIGS}) c ON c.config_dir = f.config_dir
 """
+
+REPUBLISH_LOST_POINTERS_SQL = f"""
+SELECT l.* FROM ({LAND_BOARD_SNAPSHOTS_SQL}) l
+WHERE NOT EXISTS (SELECT 1 FROM ({RESOLVE_SNAPSHOT_POINTERS_SQL}) p
+                  WHERE p.accepted AND p.exchange = l.request_exchange AND p.time_stamp = l.snapshot_stamp)
+"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import companies as C
+from tickerflow.operators import company_refresh as R
 from tickerflow.schemas import COMPANY_PROFILE_FIELDS, COMPANY_STATISTICS_FIELDS
+from tickerflow.sinks.jobs import write_company_version
 from tickerflow.sources.tables import read_table
 
 
@@ -15,6 +19,18 @@ def company_refresh(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_dimension(read_table(spark, root, "company_profiles"))
 
 
+def refresh_from_responses(boards: DataFrame, profiles: DataFrame, previous: DataFrame | None, refresh_at: datetime,
+                           store: str) -> DataFrame:
+    """One refresh run: build the dimension from landed responses, store it as a version and return what was stored.
+
+    ``boards`` holds a response per exchange and ``profiles`` one per symbol, as
+    ``sources.fetch`` lands them; ``previous`` is the version before, if any.
+    """
+    listed = R.attach_profiles(R.decode_listings(boards), R.decode_profiles(profiles))
+    return write_company_version(R.refresh_dimension(listed, previous, refresh_at), store,
+                                 refresh_at.strftime("%Y%m%dT%H%M%S"))
+
+
 def company_dimension_fold(spark: SparkSession, root: str) -> DataFrame:
     return C.dimension_fold(read_table(spark, root, "company_profiles"))
 

@@ -67,6 +67,20 @@ def store_mentions(spark: SparkSession, root: str) -> DataFrame:
     return stored_mentions(spark, state)
 
 
+def retag_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Tag the whole archive anew, store it with its mention documents, and return the stored articles.
+
+    Each run writes a new folder, which replaces the one of the run before.
+    """
+    state = state_folder(spark, "archive_tags")
+    tagged = NW.tag_archive(read_table(spark, root, "article_archive"),
+                            NW.ticker_dictionary(read_table(spark, root, "company_profiles")))
+    tagged.write.parquet(f"{state}/documents")
+    stored = spark.read.schema(tagged.schema).parquet(f"{state}/documents")
+    NW.archive_mentions(stored).write.parquet(f"{state}/mentions")
+    return stored
+
+
 def article_listing(spark: SparkSession, root: str) -> DataFrame:
     return NW.with_listing_total(_ingested(spark, root).select(*ARTICLE_COLUMNS))
 
@@ -129,15 +143,18 @@ def news_price_reaction(spark: SparkSession, root: str) -> DataFrame:
     # One row per (id, tag); rows of a repeated id share their pubDate, the least is kept if not.
     pairs = article_mentions(spark, root).groupBy("id", "tag").agg(F.min("pubDate").alias("pubDate"))
     pairs = pairs.withColumn("t0", TM.iso_instant(F.col("pubDate")))
+    # Several steps below start from the pairs, so they are written once.
+    path = state_folder(spark, "mentioned_tickers")
+    pairs.write.parquet(path)
+    pairs = spark.read.schema(pairs.schema).parquet(path)
     # Only mentioned tickers' quotes matter: clean just those raw rows. The
-    # ticker set is at most the listed symbols; broadcasting it after a capped
-    # count derives the (small) mention pipeline twice but never shuffles the
-    # board, which a shuffled join would do before any runtime re-plan.
+    # ticker set is at most the listed symbols, so it is broadcast after a capped
+    # count; a shuffled join would move the whole board first.
     tickers = broadcast_if_small(pairs.select(F.col("tag").alias("_ticker")).distinct())
     raw = read_table(spark, root, "board_snapshots")
     raw = raw.join(tickers, F.coalesce(raw["stockSymbol"], F.lit("undefined")) == F.col("_ticker"), "left_semi")
-    clean = clean_quotes(raw, read_table(spark, root, "company_profiles"))
-    prices = priced(clean).select(F.col("stockSymbol").alias("symbol"), "fetched_at",
+    # Prices need no company and are not counted, so repeated deliveries may stay.
+    prices = priced(clean_quotes(raw, None, copies=True)).select(F.col("stockSymbol").alias("symbol"), "fetched_at",
                                   F.col("matchedPrice").alias("price"))
     key = F.concat_ws("\u0000", "id", "tag")
     events = (pairs.select(key.alias("k"), F.col("tag").alias("symbol"), "t0")
@@ -209,6 +226,16 @@ tags AS (SELECT msg_id, item_pos, string_agg(tok, ' ' ORDER BY pos) AS tag
 SELECT new.*, coalesce(tags.tag, '') AS tag FROM new LEFT JOIN tags USING (msg_id, item_pos)
 """
 
+RETAG_ARCHIVE_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER () AS n FROM article_archive),
+toks AS (SELECT n, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
+         FROM (SELECT n, string_split(regexp_replace(content, '{NON_WORD_PATTERN}', '', 'g'), ' ') AS t FROM a)),
+tags AS (SELECT n, string_agg(tok, ' ' ORDER BY pos) AS tag FROM toks
+         WHERE tok IN (SELECT companyProfile.symbol FROM company_profiles WHERE companyProfile.symbol IS NOT NULL)
+         GROUP BY n)
+SELECT coalesce(tag, '') AS tag, content, description, link, source, title, pubDate, id FROM a LEFT JOIN tags USING (n)
+"""
+
 ARTICLE_INGEST_SQL = f"""
 SELECT tag, content, description, link, source, title, pubDate, id FROM ({TAGGED_SQL})
 """

@@ -11,14 +11,14 @@ from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
 from tickerflow.sources.tables import read_table
 
 
-def _clean(spark: SparkSession, root: str, extra=("fetched_at", "company_matched")) -> DataFrame:
+def _clean(spark: SparkSession, root: str, extra=("fetched_at", "company_matched"), copies: bool = False) -> DataFrame:
     return clean_quotes(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"),
-                        extra=extra)
+                        extra=extra, copies=copies)
 
 
-def _quotes_alone(spark: SparkSession, root: str) -> DataFrame:
+def _quotes_alone(spark: SparkSession, root: str, copies: bool = False) -> DataFrame:
     """Clean quotes for jobs that need no company attribute, so no company join runs."""
-    return clean_quotes(read_table(spark, root, "board_snapshots"), None)
+    return clean_quotes(read_table(spark, root, "board_snapshots"), None, copies=copies)
 
 
 def clean_board_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def clean_board_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_symbol_summary(_quotes_alone(spark, root))
+    return M.daily_symbol_summary(_quotes_alone(spark, root, copies=True))
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def approx_median_trade_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_movers_daily(spark: SparkSession, root: str, k: int = 10, direction: str = "up") -> DataFrame:
-    return M.top_movers(M.daily_bars(_quotes_alone(spark, root)), k=k, direction=direction)
+    return M.top_movers(M.daily_bars(_quotes_alone(spark, root, copies=True)), k=k, direction=direction)
 
 
 def price_limit_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    return M.sector_daily_performance(M.daily_bars(_clean(spark, root)))
+    return M.sector_daily_performance(M.daily_bars(_clean(spark, root, copies=True)))
 
 
 def order_book_imbalance_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +79,20 @@ def index_group_quotes(spark: SparkSession, root: str, group: str = "TOP30") ->
     return M.index_group_quotes(clean, members, group=group)
 
 
+def group_index_levels(spark: SparkSession, root: str, group: str = "TOP30") -> DataFrame:
+    """Minute-by-minute level of an index group; only the members' raw rows are cleaned."""
+    members = read_table(spark, root, "index_members")
+    raw = M.index_member_rows(read_table(spark, root, "board_snapshots"), members, group=group)
+    # Prices are carried, never counted, so repeated deliveries may stay.
+    clean = clean_quotes(raw, read_table(spark, root, "company_profiles"), copies=True)
+    return M.group_index_levels(clean, members, group=group)
+
+
+def minute_bar_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving average, volatility bands and relative strength over one-minute bars."""
+    return M.bar_indicators(M.minute_bars(_quotes_alone(spark, root, copies=True)))
+
+
 def foreign_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.foreign_net_flow_daily(read_table(spark, root, "board_snapshots"))
 
@@ -212,6 +226,43 @@ WHERE EXISTS (SELECT 1 FROM index_members m
                 AND (m.valid_to IS NULL OR m.valid_to >= {iso_market_date('q.time_stamp')}))
 """
 
+GROUP_INDEX_LEVELS_SQL = f"""
+WITH q AS (
+  SELECT *, {market_date('fetched_at')} AS market_date,
+         to_timestamp(floor(epoch_us(fetched_at) / 60000000) * 60) AS minute
+  FROM ({CLEAN_ROWS_SQL}) WHERE matchedPrice > 0 AND refPrice > 0 AND sharesoutstanding > 0),
+g AS (
+  SELECT * FROM q
+  WHERE EXISTS (SELECT 1 FROM index_members m
+                WHERE m.group_code = 'TOP30' AND m.stockSymbol = q.stockSymbol AND m.exchange = q.exchange
+                  AND m.valid_from <= q.market_date AND (m.valid_to IS NULL OR m.valid_to >= q.market_date))),
+l AS (
+  SELECT t.minute, t.market_date, g.matchedPrice, g.refPrice, g.sharesoutstanding
+  FROM (SELECT DISTINCT minute, market_date FROM g) t JOIN g ON g.market_date = t.market_date AND g.minute <= t.minute
+  QUALIFY row_number() OVER (PARTITION BY t.minute, g.stockSymbol, g.exchange
+                             ORDER BY g.fetched_at DESC, g.matchedPrice DESC, g.refPrice DESC) = 1)
+SELECT 'TOP30' AS group_code, minute, market_date, count(*) AS n_members,
+       100 * sum(matchedPrice * sharesoutstanding) / sum(refPrice * sharesoutstanding) AS index_level
+FROM l GROUP BY ALL
+"""
+
+MINUTE_BAR_INDICATORS_SQL = f"""
+WITH b AS (
+  SELECT stockSymbol, exchange, minute, close, row_number() OVER s AS n, close - lag(close) OVER s AS change
+  FROM ({MINUTE_BARS_SQL}) WINDOW s AS (PARTITION BY stockSymbol, exchange ORDER BY minute)),
+w AS (
+  SELECT *, avg(close) OVER s20 AS mean, stddev_pop(close) OVER s20 AS spread,
+         sum(greatest(change, 0)) OVER s14 AS rises, sum(abs(change)) OVER s14 AS moves
+  FROM b
+  WINDOW s20 AS (PARTITION BY stockSymbol, exchange ORDER BY minute ROWS 19 PRECEDING),
+         s14 AS (PARTITION BY stockSymbol, exchange ORDER BY minute ROWS 13 PRECEDING))
+SELECT stockSymbol, exchange, minute, close, CASE WHEN n >= 20 THEN mean END AS sma_20,
+       CASE WHEN n >= 20 THEN mean - 2 * spread END AS lower_band,
+       CASE WHEN n >= 20 THEN mean + 2 * spread END AS upper_band,
+       CASE WHEN n >= 15 AND moves > 0 THEN 100 * rises / moves END AS rsi_14
+FROM w
+"""
+
 FOREIGN_NET_FLOW_DAILY_SQL = f"""
 WITH r AS (
   SELECT stockSymbol, coalesce(exchange, 'undefined') AS exchange, {market_date('fetched_at')} AS market_date,

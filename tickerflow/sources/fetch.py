@@ -3,8 +3,8 @@
 The transport is injected: a callable ``(method, url, body) -> (status, text)``.
 Requests are spread over ``parallelism`` tasks and each task calls the
 transport for its rows, so the number of concurrent requests is bounded by
-the number of tasks. Land the responses (write them) before using them, so
-a retried job does not fetch twice.
+the number of tasks. ``land_responses`` writes the responses before they are
+used, so later steps do not fetch again.
 """
 
 from __future__ import annotations
@@ -29,8 +29,13 @@ RESPONSES = T.StructType([T.StructField("request_key", T.StringType()), T.Struct
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fetch(requests: DataFrame, transport: Transport, parallelism: int = 8) -> DataFrame:
-    """Issue one request per row of (request_key, kind, method, url, body) and return the responses."""
+def fetch(requests: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:
+    """Issue one request per row of (request_key, kind, method, url, body) and return the responses.
+
+    ``parallelism`` bounds the concurrent requests; by default the cluster's cores do.
+    """
+    parallelism = parallelism or requests.sparkSession.sparkContext.defaultParallelism
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -46,6 +51,12 @@ def fetch(requests: DataFrame, transport: Transport, parallelism: int = 8) -> Da
     return spread.mapInPandas(run, RESPONSES)
 
 
+def land_responses(requests: DataFrame, transport: Transport, path: str, parallelism: int | None = None) -> DataFrame:
+    """Fetch ``requests``, write the responses to the new folder ``path`` and return what was written."""
+    fetch(requests, transport, parallelism).write.parquet(path)
+    return requests.sparkSession.read.schema(RESPONSES).parquet(path)
+
+
 def page_requests(items: DataFrame) -> DataFrame:
     """A GET per distinct feed item link (``item_link`` of ``operators.feeds.feed_items``)."""
     links = items.where(F.col("item_link").isNotNull()).select(F.col("item_link").alias("url")).distinct()
