@@ -37,3 +37,8 @@ def test_message_ids_differ_across_partitions_and_topics(spark):
 def test_no_company_join_where_no_company_column_is_used(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "companyProfile" not in plan
+
+
+def test_repeated_json_key_keeps_the_last_value(spark):
+    row = spark.createDataFrame([('[{"title": "a", "title": "b"}]',)], "t string")
+    assert row.select(J.field(J.single_array(F.col("t")), "$[0].title").alias("title")).first().title == "b"

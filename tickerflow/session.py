@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# An object that repeats a key keeps the last value instead of spoiling its whole message.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickerflow") -> SparkSession:
     """A local session configured like the jobs expect (AQE on, UI off, UTC session zone)."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
@@ -24,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ticke
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
+            .config(REPEATED_JSON_KEYS, "true")
             .config("spark.driver.memory", "8g")
             .getOrCreate())
 
@@ -84,4 +89,5 @@ def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
+        REPEATED_JSON_KEYS: "true",
     }
