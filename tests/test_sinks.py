@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import rows_of_spark
+from tests.frames import duck, rows_of_duck, rows_of_spark
 from tickerflow.operators.board import landed_rows, lost_pointers, snapshot_pointers
 from tickerflow.operators.configs import POINTER_TOPIC, accepted_configs, decode_pointers, resolve_pointers
 from tickerflow.operators.news import archive_mentions
 from tickerflow.operators.quotes import clean_quotes
-from tickerflow.plans import board, feeds, news
+from tickerflow.plans import board, feeds, news, quotes
+from tickerflow.schemas import CLEAN_QUOTE_NAMES
+from tickerflow.sinks import clean_store
 from tickerflow.sinks import jobs as K
 from tickerflow.sources.tables import read_table
 
@@ -67,13 +71,30 @@ def test_batch_article_job_writes_each_sink_once(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("stored, computed", [
     (news.store_new_articles, news.article_ingest), (news.store_mentions, news.article_mentions),
-    (feeds.publish_feed_articles, feeds.crawl_feed_articles), (board.republish_configs, board.publish_configs)])
+    (feeds.publish_feed_articles, feeds.crawl_feed_articles), (board.republish_configs, board.publish_configs),
+    (board.land_board, board.land_board_snapshots), (quotes.store_clean_quotes, quotes.clean_board_quotes)])
 def test_storing_jobs_return_what_they_compute(spark, sf0001, stored, computed):
     got, expected = stored(spark, sf0001), computed(spark, sf0001)
     assert got.dtypes == expected.dtypes
     assert rows_of_spark(got) == rows_of_spark(expected)
 
 
+def test_loads_of_clean_quotes_replay_to_the_same_store(spark, sf0001, tmp_path):
+    store, tables = str(tmp_path / "store"), str(tmp_path)
+    rows = pq.read_table(f"{sf0001}/board_snapshots.parquet")
+    stamps = sorted(set(rows["snapshot_stamp"].to_pylist()))[:6]
+    pq.write_table(rows.filter(pc.field("snapshot_stamp").isin(stamps)), f"{tables}/board_snapshots.parquet")
+    pq.write_table(pq.read_table(f"{sf0001}/company_profiles.parquet"), f"{tables}/company_profiles.parquet")
+    board_rows, profiles = (read_table(spark, tables, name) for name in ("board_snapshots", "company_profiles"))
+    listings = []
+    for _ in range(2):
+        clean_store.load_landed_days(board_rows, profiles, store)
+        listings.append(rows_of_spark(clean_store.stored_partitions(spark, store)))
+    assert listings[0] == listings[1] == rows_of_duck(duck(tables), quotes.CLEAN_QUOTE_PARTITIONS_SQL)[1]
+    stored = clean_store.stored_quotes(spark, store).select(*CLEAN_QUOTE_NAMES, "request_exchange")
+    assert rows_of_spark(stored) == rows_of_spark(quotes.clean_board_quotes(spark, tables))
+
+
 def test_article_job_leaves_stream_batches_alone(spark, sf0001, tmp_path):
     state = str(tmp_path / "articles")
     news.run_article_job(spark, sf0001, state, batch_id=0)

@@ -21,7 +21,7 @@ from tickerflow.operators.market import price_limit_rows
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.plans import feeds, news, quotes, streams
 from tickerflow.schemas import ARTICLE_COLUMNS, CLEAN_QUOTE_NAMES
-from tickerflow.sinks.jobs import write_raw_days
+from tickerflow.sinks.jobs import write_days
 from tickerflow.sources.snapshots import read_landed_snapshots
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import articles as SA
@@ -108,7 +108,7 @@ def test_quote_stream_with_refresh_survives_restart(spark, sf001, tmp_path):
     files = split_table(sf001, "bus_messages", tmp_path, "msg_id", 4)
     state = str(tmp_path / "state")
     board = str(tmp_path / "board")
-    write_raw_days(read_table(spark, sf001, "board_snapshots"), board)
+    write_days(read_table(spark, sf001, "board_snapshots"), board)
     args = (board, read_table(spark, sf001, "company_profiles"), read_table(spark, sf001, "source_configs"))
     for f in files[:2]:
         f.rename(landing / f.name)
@@ -126,13 +126,13 @@ def test_repeated_pointer_brings_in_late_rows(spark, sf0001, tmp_path):
     rows = read_table(spark, sf0001, "board_snapshots")
     messages = read_table(spark, sf0001, "bus_messages")
     late = F.col("stockSymbol") > "M"
-    write_raw_days(rows.where(~late), board)
+    write_days(rows.where(~late), board)
     job = SQ.BoardQuoteStream(spark, state, board, read_table(spark, sf0001, "company_profiles"),
                               read_table(spark, sf0001, "source_configs"))
     job(messages, 0)
     expected = rows_of_spark(expected_pointer_quotes(spark, sf0001))
     assert SQ.stored_clean_quotes(spark, state).count() < len(expected)
-    write_raw_days(rows, board)
+    write_days(rows, board)
     job(messages, 1)
     assert rows_of_spark(SQ.stored_clean_quotes(spark, state)) == expected
     assert spark.read.json(f"{state}/documents").select("doc_id").distinct().count() == len(expected)

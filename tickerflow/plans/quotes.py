@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import market as M
 from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date, stamp_iso
-from tickerflow.operators.quotes import clean_quotes
+from tickerflow.operators.quotes import SNAPSHOT_KEY, clean_quotes
 from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
+from tickerflow.session import state_folder
+from tickerflow.sinks.clean_store import load_landed_days, stored_partitions, stored_quotes
+from tickerflow.sinks.files import documents_with_ids
+from tickerflow.sinks.jobs import write_days
 from tickerflow.sources.tables import read_table
 
 
@@ -26,6 +30,22 @@ def clean_board_quotes(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root, extra=()).select(*CLEAN_QUOTE_NAMES, "request_exchange")
 
 
+def store_clean_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean quotes by exchange and day and one search document per row; return the stored rows."""
+    store = state_folder(spark, "clean_quotes")
+    write_days(_clean(spark, root, extra=("snapshot_stamp",)), f"{store}/clean")
+    stored = stored_quotes(spark, store)
+    documents_with_ids(stored, SNAPSHOT_KEY).write.json(f"{store}/documents")
+    return stored.select(*CLEAN_QUOTE_NAMES, "request_exchange")
+
+
+def clean_quote_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the board into a store of clean quotes day by day, as it landed, and list the stored partitions."""
+    store = state_folder(spark, "clean_quotes")
+    load_landed_days(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"), store)
+    return stored_partitions(spark, store)
+
+
 def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_symbol_summary(_quotes_alone(spark, root, copies=True))
 
@@ -145,7 +165,17 @@ CLEAN_BOARD_QUOTES_SQL = f"""
 SELECT * EXCLUDE (fetched_at, company_matched) FROM ({CLEAN_ROWS_SQL})
 """
 
-_PRICED = f"SELECT *, {market_date('fetched_at')} AS market_date FROM ({CLEAN_ROWS_SQL}) WHERE matchedPrice > 0"
+# Every snapshot is one file, rewritten by each day on which a row of it landed.
+CLEAN_QUOTE_PARTITIONS_SQL = f"""
+WITH c AS (SELECT request_exchange, time_stamp, count(*) AS n_rows FROM ({CLEAN_ROWS_SQL}) GROUP BY ALL),
+l AS (SELECT request_exchange, {stamp_iso('snapshot_stamp')} AS time_stamp,
+             count(DISTINCT {market_date('landed_at')}) AS n_loads FROM board_snapshots GROUP BY ALL)
+SELECT request_exchange, {iso_market_date('time_stamp')} AS market_date, time_stamp, n_rows, n_loads,
+       CAST(1 AS BIGINT) AS n_files
+FROM c JOIN l USING (request_exchange, time_stamp)
+"""
+
+_PRICED = f"SELECT *,{market_date('fetched_at')} AS market_date FROM ({CLEAN_ROWS_SQL}) WHERE matchedPrice > 0"
 
 DAILY_SYMBOL_SUMMARY_SQL = f"""
 WITH b AS (
