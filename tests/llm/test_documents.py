@@ -107,6 +107,14 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(set(group.values()))
 
 
+def test_different_texts_under_one_id_stay(spark):
+    # Made-up texts: two documents share an id, and each has a near copy or an exact one.
+    one, two = (" ".join(f"{name}{i}" for i in range(300)) for name in ("red", "blue"))
+    rows = [(1, one), (1, two), (1, one), (1, one + " end"), (2, two + " end"), (3, one)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text[:3]) for r in left) == [(1, "blu"), (1, "red")]
+
+
 def test_large_meetings_are_split_without_losing_links(spark):
     values = [(i * 2 ** 40 + j,) for i in range(5) for j in range(40)]
     frame = spark.createDataFrame(values, "fingerprint long")

@@ -58,7 +58,9 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """The 64-bit SimHash of each text's shingles of ``shingle`` words, as (doc_id, fingerprint long).
+    """The 64-bit SimHash of each text's shingles of ``shingle`` words, as (doc_id, text_key, fingerprint long).
+
+    text_key is a hash that tells apart different texts under one doc_id.
 
     Words are split at ASCII white space and A-Z are lower-cased. A shorter text
     is one shingle; a null text or one without words has fingerprint 0.
@@ -70,11 +72,12 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
             for first, last in text_slices(texts, SLICE_BYTES):
                 values = _fingerprints(texts.slice(first, last - first).to_pylist(), shingle)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(values.view(np.int64))],
-                    ["doc_id", "fingerprint"])
+                    [*(batch.column(name).slice(first, last - first) for name in ("doc_id", "text_key")),
+                     pa.array(values.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(digest, f"doc_id {kind}, fingerprint long")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        digest, f"doc_id {kind}, text_key long, fingerprint long")
 
 
 def block_keys(fingerprint: Column, most_bits: int) -> Column:
@@ -143,6 +146,18 @@ def close_links(values: DataFrame, most_bits: int, part: int = PART) -> DataFram
     return met.repartition("group").sortWithinPartitions("group").mapInArrow(link, "src long, dst long").distinct()
 
 
+def grouped_texts(documents: DataFrame, shingle: int, most_bits: int) -> DataFrame:
+    """``fingerprints`` with group, the same for all linked fingerprints, and component_id, its smallest doc_id."""
+    prints = kept(fingerprints(documents, shingle), "fingerprints")
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    groups = connected_components(close_links(least.select("fingerprint"), most_bits))
+    grouped = least.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    found = grouped.join(smallest, "group").select("fingerprint", "group", "component_id")
+    return prints.join(found, "fingerprint")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """Group ``documents`` (doc_id, text) whose fingerprints are linked by at most ``most_bits`` differing bits.
 
@@ -151,25 +166,21 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, most_bits: int
     fingerprint 0 and are linked like any other; repeated rows are kept; a group
     of null doc_ids alone has a null component_id; other columns are ignored.
     """
-    prints = kept(fingerprints(documents, shingle), "fingerprints")
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(close_links(least.select("fingerprint"), most_bits))
-    grouped = least.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
-    smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
-    found = grouped.join(smallest, "group").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped_texts(documents, shingle, most_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    All columns of ``documents`` are returned. Of rows that share a doc_id one
-    stays; documents without a doc_id all stay.
+    All columns of ``documents`` are returned. Of a group's rows that share the
+    smallest doc_id one stays; rows of different groups stay even if they share
+    a doc_id; documents without a doc_id all stay.
     """
-    groups = near_duplicate_groups(documents, shingle, most_bits)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_leader")).distinct()
+    texts = grouped_texts(documents, shingle, most_bits).where(F.col("doc_id") == F.col("component_id"))
+    leaders = texts.groupBy("group", F.col("doc_id").alias("_leader")).agg(F.min("text_key").alias("_leading")).drop(
+        "group")
     row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (documents.withColumn("_row", row).join(leaders, F.col("doc_id") == F.col("_leader"), "left")
+    return (documents.withColumns({"_row": row, "_text": F.xxhash64("text")})
+            .join(leaders, (F.col("doc_id") == F.col("_leader")) & (F.col("_text") == F.col("_leading")), "left")
             .where(F.col("doc_id").isNull() | F.col("_leader").isNotNull())
-            .dropDuplicates(["doc_id", "_row"]).select(*documents.columns))
+            .dropDuplicates(["doc_id", "_row", "_text"]).select(*documents.columns))
