@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -14,6 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tickerflow.llm import byte_bpe, line_dedup, packing, quality_rules, simhash, substring_dedup, token_files
+from tests.llm.conftest import sentence
 from tickerflow.session import state_folder
 
 
@@ -144,6 +146,32 @@ def test_lines_common_on_a_site_go(corpus):
     assert all(rows[doc].text == text for doc, text in before.items() if doc is None or not 400 <= doc < 412)
 
 
+def test_near_copies_keep_their_own_lines(spark):
+    # Made-up pages: a menu on all of them, and copies of a short and a long article that differ in one word each.
+    rng = random.Random(5)
+    menu = "home news contact"
+    rows = [(i, f"{menu}\n{sentence(rng, 90)}\n{sentence(rng, 30)}") for i in range(20)]
+    for first, count, lines in ((100, 40, 3), (200, 12, 10)):
+        article = [sentence(rng, 120 // lines) for _ in range(lines)]
+        for i in range(count):
+            changed = [line + f" {i}" if k == i % lines else line for k, line in enumerate(article)]
+            rows.append((first + i, "\n".join([menu, *changed])))
+    pages = spark.createDataFrame([(*row, "site") for row in rows], "doc_id long, text string, source string")
+    bare = {doc: text.removeprefix(menu + "\n") for doc, text in rows}
+    assert {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(pages).collect()} == bare
+    judged = quality_rules.apply_quality_rules(pages).collect()
+    assert {r.doc_id: r.text for r in judged if r.kept} == bare
+
+
+def test_pages_of_little_but_a_menu_are_rejected(spark):
+    # Made-up pages: four fifths of each are the same notice.
+    rng = random.Random(6)
+    notice = sentence(rng, 80)
+    rows = [(i, f"{notice}\n{sentence(rng, 20)}", "site") for i in range(100)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("kept or n_common_words != 80").count() == 0
+
+
 def test_empty_tables(corpus, tokenizers):
     none = corpus.limit(0)
     path = f"{tokenizers}/word_bpe_49k.json"

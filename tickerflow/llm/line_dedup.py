@@ -17,7 +17,7 @@ def drop_site_boilerplate(documents: DataFrame, ratio: float = 0.02, least_pages
 
     ``documents`` has text and source (the site); all its columns are returned
     with the new text, plus n_lines and n_removed_lines (replacing columns of
-    those names). Lines are compared without surrounding white space and blank
+    those names). Near copies of a page count as one page. Lines are compared without surrounding white space and blank
     lines stay. Texts without such lines, null texts and documents without a
     source stay as they are; repeated rows are kept.
     """

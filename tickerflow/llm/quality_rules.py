@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.site_lines import SPACE, boilerplate_lines, line_key, lines_of
+from tickerflow.llm.site_lines import SPACE, SPACE_RUN, boilerplate_lines, line_key, lines_of
 
-SPACE_RUN = r"[\x20\x09-\x0D]+"
 ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_common_words", "kept")
 
 
@@ -66,7 +65,8 @@ def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeat
 
     ``documents`` has text and source. All columns are returned; text has lost
     the lines that over ``ratio`` of the site's documents, and more than
-    ``least_pages``, share after normalisation. Added (replacing columns of the
+    ``least_pages``, share after normalisation; near copies count as one document
+    there. Added (replacing columns of the
     same names): n_words, word_chars, n_symbols (of #*$%&|<>), n_dup_lines,
     n_repeat_words, base_failed (under ``least_words`` words, or over
     ``most_repeated`` of them in repeated phrases), n_common_words (words on
