@@ -24,6 +24,19 @@ def test_language_of_unseen_texts(spark):
     assert language_id.train(known.limit(0)) is None
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up languages, stored one after the other; the last has 12 of 30,012 texts.
+    rng = random.Random(2)
+    parts = {"en": ["the", "ing", "wh", "ed"], "de": ["sch", "ung", "ich", "heit"], "cy": ["llw", "ydd", "rhy", "ffa"]}
+    make = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(40))
+    texts = {lang: [make(lang) for _ in range(12)] for lang in parts}
+    rows = [(texts[lang][i % 12], lang) for lang, count in (("en", 15000), ("de", 15000), ("cy", 12)) for i in range(count)]
+    trained = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert trained[1] == ["cy", "de", "en"]
+    fresh = spark.createDataFrame([(make(lang), lang) for lang in parts for _ in range(20)], "text string, lang string")
+    assert language_id.predict(fresh, trained).where("lang_pred = lang").count() > 55
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(0)
     network = language_id.ByteGru(3, hidden=4)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tickerflow.llm.word_tokens import text_slices
 
 UNKNOWN = "und"
-SAMPLE = 4000  # labelled texts to train on
+SAMPLE = 4000  # labelled texts to train on, dealt evenly to the languages
+LEAST = 20  # texts of each language, if it has so many, however many languages there are
 EXCERPT = 400  # characters taken at a random place of each
 HIDDEN = 8
 STEP = 64  # bytes in a training window
@@ -128,18 +129,28 @@ def windows_of(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, n
     return np.frombuffer(padded, np.uint8).reshape(-1, size), owner, np.minimum(size, lengths[owner] - number * size)
 
 
+def fractions(counts: dict[str, int], most: int) -> dict[str, float]:
+    """Which part of each language's rows to draw for about ``most`` rows, dealt as evenly as ``counts`` allow."""
+    result, left = {}, most
+    for done, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
+        drawn = min(count, max(LEAST, left // (len(counts) - done)))
+        result[lang], left = drawn / count, left - drawn
+    return result
+
+
 def train(labelled: DataFrame, most: int = SAMPLE) -> tuple[ByteGru, list[str]] | None:
-    """Fit a network on at most ``most`` rows of ``labelled`` (text, lang); None without usable rows.
+    """Fit a network on about ``most`` rows of ``labelled`` (text, lang); None without usable rows.
 
-    Each row gives an excerpt at a random place of its text. Rows with a null
-    text or lang are left out.
+    Every language is learned, however rare: each gives about as many rows as the
+    others, or all it has, drawn at random from the whole table. Each row gives
+    an excerpt at a random place of its text. Rows with a null text or lang are
+    left out.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     place = F.floor(F.rand(3) * F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int") + 1
-    excerpts = rows.select(F.substring("text", place, F.lit(EXCERPT)).alias("text"), "lang")
-    total = labelled.count()
-    sample = excerpts.sample(min(1.0, 2 * most / max(total, 1)), seed=4).limit(most).toArrow().to_pylist()
-    sample = sample or excerpts.limit(most).toArrow().to_pylist()
+    drawn = rows.sampleBy("lang", fractions(counts, most), seed=4) if counts else rows
+    sample = drawn.select(F.substring("text", place, F.lit(EXCERPT)).alias("text"), "lang").toArrow().to_pylist()
     if not sample:
         return None
     languages = sorted({row["lang"] for row in sample})
