@@ -12,9 +12,11 @@ from collections import Counter
 import numpy as np
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerflow.llm import byte_bpe, line_dedup, packing, quality_rules, simhash, substring_dedup, token_files
+from tickerflow.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality_rules, simhash, site_lines, substring_dedup,
+                            token_files)
 from tests.llm.conftest import sentence
 from tickerflow.session import state_folder
 
@@ -109,6 +111,28 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(set(group.values()))
 
 
+def test_equal_texts_equal_plain_groups(spark, corpus):
+    lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    # Made-up texts that differ only in case, in one late letter, or in length by a block.
+    long = "ab" * 100
+    extra = [(600, long, 0), (601, long.upper(), 0), (602, long[:-1] + "c", 0), (603, long[:192], 0), (604, "É", 0),
+             (605, "é", 0), (606, long, 0), (607, "ONE", 0)]
+    frame = corpus.select("doc_id", "text", F.lit(0).alias("value")).unionByName(
+        spark.createDataFrame(extra, "doc_id long, text string, value int"))
+    rows = frame.collect()
+    groups = {}
+    for row in rows:
+        groups.setdefault(lower(row.text), []).append(-1 if row.doc_id is None else row.doc_id)
+    expected = Counter((-1 if r.doc_id is None else r.doc_id, max(groups[lower(r.text)]), len(groups[lower(r.text)]),
+                        hashlib.sha256(lower(r.text).encode()).hexdigest()) for r in rows)
+    for block in (exact_dedup.BLOCK, 32):
+        found = exact_dedup.exact_duplicates(frame, block).na.fill(-1, ["doc_id", "keep_id"]).collect()
+        assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found) == expected
+        stay = Counter(lower for lower in (r.text_sha256 for r in found if r.kept))
+        assert set(stay.values()) == {1} and len(stay) == len(groups)
+        assert all(r.doc_id == r.keep_id for r in found if r.kept)
+
+
 def test_different_texts_under_one_id_stay(spark):
     # Made-up texts: two documents share an id, and each has a near copy or an exact one.
     one, two = (" ".join(f"{name}{i}" for i in range(300)) for name in ("red", "blue"))
@@ -139,37 +163,60 @@ def test_quality_rules_equal_plain_counts(corpus):
         assert not (row.base_failed and row.kept)
 
 
-def test_lines_common_on_a_site_go(corpus):
-    rows = {r.doc_id: r for r in line_dedup.drop_site_boilerplate(corpus).collect()}
-    assert all(rows[400 + i].n_removed_lines == 2 and "rights" not in rows[400 + i].text for i in range(12))
-    before = {r.doc_id: r.text for r in corpus.collect()}
-    assert all(rows[doc].text == text for doc, text in before.items() if doc is None or not 400 <= doc < 412)
+def common_lines(rows, ratio, least, normal):
+    """The boilerplate lines of each site by plain counting; exact copies are one page."""
+    pages, found = {}, {}
+    for text, site in {(text, site) for _, text, site in rows if text is not None and site is not None}:
+        pages.setdefault(site, []).append({normal(line) for line in text.split("\n") if words(line)})
+    for site, sets in pages.items():
+        counts = Counter(line for lines in sets for line in lines)
+        found[site] = {line for line, n in counts.items() if n > least and n > ratio * len(sets)}
+    return found
+
+
+def check_site_lines(spark, rows):
+    """Compare both users of site boilerplate with plain counts; return the ids that the quality rules keep."""
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    strip = lambda line: line.strip(" \t\n\x0b\x0c\r")
+    common = common_lines(rows, site_lines.RATIO, 5, strip)
+    bare = lambda text, site, normal, common: None if text is None else "\n".join(
+        line for line in text.split("\n") if normal(line) not in common.get(site, ()))
+    found = Counter((r.doc_id, r.text) for r in line_dedup.drop_site_boilerplate(pages).collect())
+    assert found == Counter((doc, bare(text, site, strip, common)) for doc, text, site in rows)
+    lower = lambda line: strip(line).lower()
+    common = common_lines(rows, site_lines.RATIO, 5, lower)
+    judged = Counter((r.doc_id, r.text, r.kept) for r in quality_rules.apply_quality_rules(pages).collect())
+    expected = Counter()
+    for doc, text, site in rows:
+        left, w = bare(text, site, lower, common), words(text)
+        grams = list(zip(w, w[1:], w[2:]))
+        seen = Counter(grams)
+        again = {i + k for i, gram in enumerate(grams) if seen[gram] > 1 for k in range(3)}
+        expected[doc, left, len(w) >= 50 and 2 * len(again) <= len(w) and len(words(left)) >= 0.3 * len(w)] += 1
+    assert judged == expected
+    return {doc for doc, _, keeps in judged if keeps}
 
 
-def test_near_copies_keep_their_own_lines(spark):
-    # Made-up pages: a menu on all of them, and copies of a short and a long article that differ in one word each.
-    rng = random.Random(5)
-    menu = "home news contact"
-    rows = [(i, f"{menu}\n{sentence(rng, 90)}\n{sentence(rng, 30)}") for i in range(20)]
-    for first, count, lines in ((100, 40, 3), (200, 12, 10)):
-        article = [sentence(rng, 120 // lines) for _ in range(lines)]
-        for i in range(count):
-            changed = [line + f" {i}" if k == i % lines else line for k, line in enumerate(article)]
-            rows.append((first + i, "\n".join([menu, *changed])))
-    pages = spark.createDataFrame([(*row, "site") for row in rows], "doc_id long, text string, source string")
-    bare = {doc: text.removeprefix(menu + "\n") for doc, text in rows}
-    assert {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(pages).collect()} == bare
-    judged = quality_rules.apply_quality_rules(pages).collect()
-    assert {r.doc_id: r.text for r in judged if r.kept} == bare
-
-
-def test_pages_of_little_but_a_menu_are_rejected(spark):
-    # Made-up pages: four fifths of each are the same notice.
+def test_site_lines_equal_plain_counts(spark, corpus):
+    check_site_lines(spark, [(r.doc_id, r.text, r.source) for r in corpus.collect()])
+
+
+def test_menus_go_however_little_else_the_pages_hold(spark):
+    # Made-up sites whose pages are a menu of four lines and a few words of their own.
     rng = random.Random(6)
-    notice = sentence(rng, 80)
-    rows = [(i, f"{notice}\n{sentence(rng, 20)}", "site") for i in range(100)]
-    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert judged.where("kept or n_common_words != 80").count() == 0
+    for pages, menu, own in ((100, 20, 20), (40, 22, 20), (100, 24, 10), (300, 22, 10)):
+        lines = "\n".join(sentence(rng, menu) for _ in range(4))
+        rows = [(i, f"{lines}\n{sentence(rng, own)}", "site") for i in range(pages)]
+        assert not check_site_lines(spark, rows)
+
+
+def test_articles_copied_on_part_of_a_site_keep_their_lines(spark):
+    # Made-up pages: a menu on all of them, and 40 copies of an article that differ in one word each.
+    rng = random.Random(5)
+    rows = [(i, f"home news contact\n{sentence(rng, 90)}", "site") for i in range(600)]
+    article = sentence(rng, 120)
+    rows += [(1000 + i, f"home news contact\n{article}\nedition {i}", "site") for i in range(40)]
+    assert len(check_site_lines(spark, rows)) == 640
 
 
 def test_empty_tables(corpus, tokenizers):
@@ -177,6 +224,6 @@ def test_empty_tables(corpus, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     for found in (packing.pack_documents(none, path), substring_dedup.drop_repeated_passages(none),
                   simhash.drop_near_duplicates(none), quality_rules.apply_quality_rules(none),
-                  line_dedup.drop_site_boilerplate(none),
+                  line_dedup.drop_site_boilerplate(none), exact_dedup.exact_duplicates(none),
                   byte_bpe.round_trip(none, f"{tokenizers}/byte_bpe_50k.tiktoken")):
         assert found.count() == 0

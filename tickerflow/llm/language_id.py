@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickerflow.llm.tables import Bundle
 from tickerflow.llm.word_tokens import text_slices
 
 UNKNOWN = "und"
@@ -193,10 +195,10 @@ def predict(documents: DataFrame, trained: tuple[ByteGru, list[str]] | None) ->
                 chosen[rows] = np.array(languages, object)[means.argmax(1)]
                 scores[rows] = means.max(1)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in names), pa.array(chosen, pa.string()), pa.array(scores)],
-                [*names, "lang_pred", "score"])
+                [*batch.columns, pa.array(chosen, pa.string()), pa.array(scores)],
+                [*batch.schema.names, "lang_pred", "score"])
 
-    names = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in names)
-    return documents.select(*[F.col(f"`{c}`") for c in names]).mapInArrow(
-        label, f"{schema}, lang_pred string, score double")
+    bundle = Bundle(documents, ("text",), ("lang_pred", "score"))
+    schema = T.StructType([*bundle.rows.schema.fields, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return bundle.rows.mapInArrow(label, schema).select(*bundle.restored())

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.site_lines import SPACE, SPACE_RUN, boilerplate_lines, line_key, lines_of
+from tickerflow.llm.site_lines import RATIO, SPACE, SPACE_RUN, boilerplate_lines, line_key, lines_of
+from tickerflow.llm.tables import Bundle
 
 ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_common_words", "kept")
 
@@ -60,14 +61,13 @@ def with_repeated_words(frame: DataFrame, measures: list[str], window: int = 3)
 
 
 def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
-                        ratio: float = 0.02, least_pages: int = 5, least_left: float = 0.3) -> DataFrame:
+                        ratio: float = RATIO, least_pages: int = 5, least_left: float = 0.3) -> DataFrame:
     """Measure every document, remove lines common on its site, and judge it.
 
     ``documents`` has text and source. All columns are returned; text has lost
     the lines that over ``ratio`` of the site's documents, and more than
-    ``least_pages``, share after normalisation; near copies count as one document
-    there. Added (replacing columns of the
-    same names): n_words, word_chars, n_symbols (of #*$%&|<>), n_dup_lines,
+    ``least_pages``, share after normalisation; exact copies count as one document
+    there. Added (replacing columns of the same names): n_words, word_chars, n_symbols (of #*$%&|<>), n_dup_lines,
     n_repeat_words, base_failed (under ``least_words`` words, or over
     ``most_repeated`` of them in repeated phrases), n_common_words (words on
     removed lines) and kept: false if base_failed or if less than
@@ -77,17 +77,17 @@ def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeat
     lines; repeated rows are judged alike and kept as rows.
     """
     common = boilerplate_lines(documents, normalised, ratio, least_pages)
-    names = [c for c in documents.columns if c not in ADDED]
-    others = [F.col(f"`{c}`") for c in names]
+    bundle = Bundle(documents, ("text", "source"), ADDED)
     lines = F.filter(lines_of(F.col("text")), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    worded = documents.select(*others, words_of(F.col("text")).alias("_words"), lines.alias("_lines"))
+    worded = bundle.rows.withColumns({"_words": words_of(F.col("text")), "_lines": lines})
     measures = {
         "n_words": F.size("_words"),
         "word_chars": F.char_length(F.array_join("_words", "")),
         "n_symbols": F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)),
         "n_dup_lines": F.coalesce(F.size("_lines") - F.size(F.array_distinct("_lines")), F.lit(0)),
     }
-    measured = worded.select(*others, "_words", *[m.cast("long").alias(n) for n, m in measures.items()])
+    carried = ["text", "source", "_others"]
+    measured = worded.select(*carried, "_words", *[m.cast("long").alias(n) for n, m in measures.items()])
     repeated = with_repeated_words(measured, list(measures))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.lit(most_repeated) * F.col("n_words"))
     judged = repeated.withColumn("base_failed", failed)
@@ -102,6 +102,6 @@ def apply_quality_rules(documents: DataFrame, least_words: int = 50, most_repeat
     verdict = ~F.col("base_failed") & (F.col("n_words") - F.col("n_common_words")
                                        >= F.lit(least_left) * F.col("n_words"))
     # Again through a generator, so that a filter on the verdict does not repeat the work.
-    result = counted.select(*[F.col(f"`{c}`") for c in names if c != "text"], *measures, "n_repeat_words", "base_failed",
+    result = counted.select("source", "_others", *measures, "n_repeat_words", "base_failed",
                             F.inline(F.array(F.struct(text.alias("text"), "n_common_words", verdict.alias("kept")))))
-    return result.select(*[F.col(f"`{c}`") for c in names], *ADDED)
+    return result.select(*bundle.restored())

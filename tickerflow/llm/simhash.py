@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.llm.tables import kept
+from tickerflow.llm.tables import Bundle, kept
 from tickerflow.llm.word_tokens import text_slices
 from tickerflow.operators.graph import connected_components
 
@@ -179,8 +179,9 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int
     texts = grouped_texts(documents, shingle, most_bits).where(F.col("doc_id") == F.col("component_id"))
     leaders = texts.groupBy("group", F.col("doc_id").alias("_leader")).agg(F.min("text_key").alias("_leading")).drop(
         "group")
+    bundle = Bundle(documents, ("doc_id", "text"))
     row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (documents.withColumns({"_row": row, "_text": F.xxhash64("text")})
+    return (bundle.rows.withColumns({"_row": row, "_text": F.xxhash64("text")})
             .join(leaders, (F.col("doc_id") == F.col("_leader")) & (F.col("_text") == F.col("_leading")), "left")
             .where(F.col("doc_id").isNull() | F.col("_leader").isNotNull())
-            .dropDuplicates(["doc_id", "_row", "_text"]).select(*documents.columns))
+            .dropDuplicates(["doc_id", "_row", "_text"]).select(*bundle.restored()))

@@ -1,7 +1,7 @@
 """How many pages of a site carry each line, and the boilerplate lines of a site.
 
-Built from DataFrame functions alone. Copies and near copies of a text within a
-site count as one page together, so they do not turn their own lines into boilerplate.
+Built from DataFrame functions alone. Exact copies of a text within a site are
+one page.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from tickerflow.llm.tables import kept
 #: ASCII white space.
 SPACE = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
-#: How many of a page's phrases are compared with those of other pages.
-PHRASES = 8
+#: Share of a site's pages above which a line is boilerplate. Menus and notices
+#: are on a tenth of the pages or more; lines that some near copies of an article
+#: share stay below a twentieth.
+RATIO = 0.08
 
 
 def lines_of(text: Column) -> Column:
@@ -29,48 +31,22 @@ def line_key(line: Column, normal: Callable[[Column], Column]) -> Column:
     return F.when(F.btrim(line, F.lit(SPACE)) != "", F.xxhash64(normal(line)))
 
 
-def with_copies(pages: DataFrame) -> DataFrame:
-    """Add _copies to ``pages`` (_site, _page, _phrases): how many pages of the site are near copies, itself included.
-
-    That is the largest number of pages that more than half of the page's
-    phrases are each found on. Two pages share a phrase of the sample about as
-    often as any phrase, so a shared menu does not make copies of ordinary pages.
-    """
-    phrases = pages.select("_page", F.size("_phrases").alias("_size"), F.explode("_phrases").alias("_phrase"), "_site")
-    phrases = phrases.select("_page", "_size", F.xxhash64("_site", "_phrase").alias("_phrase"))
-    shared = phrases.groupBy("_phrase").agg(F.count(F.lit(1)).alias("_found")).where(F.col("_found") > 1)
-    found = phrases.join(shared, "_phrase").groupBy("_page", "_size").agg(
-        F.sort_array(F.collect_list("_found"), asc=False).alias("_found"))
-    copies = found.select("_page", F.get("_found", F.floor(F.col("_size") / 2).cast("int")).alias("_copies"))
-    return pages.join(copies.where(F.col("_copies").isNotNull()), "_page", "left").withColumn(
-        "_copies", F.coalesce("_copies", F.lit(1)))
-
-
 def boilerplate_lines(documents: DataFrame, normal: Callable[[Column], Column], ratio: float,
                       least_pages: int) -> DataFrame:
     """Lines that more than ``ratio`` of a site's pages and over ``least_pages`` pages carry.
 
-    ``documents`` has text and source (the site). Near copies count as one page
-    together. Returns one row per site that has such lines: _site and _common,
-    the array of their keys. With p distinct lines on a site's average page, that
-    array holds fewer than p / ratio keys, however many pages there are. Pages
-    without a site have no boilerplate.
+    ``documents`` has text and source (the site). Returns one row per site that
+    has such lines: _site and _common, the array of their keys. With p distinct
+    lines on a site's average page, that array holds fewer than p / ratio keys,
+    however many pages there are. Pages without a site have no boilerplate.
     """
     keys = F.array_distinct(F.filter(F.transform(lines_of(F.col("text")), lambda line: line_key(line, normal)),
                                      lambda key: key.isNotNull()))
-    words = F.split(F.lower("text"), SPACE_RUN, -1)
-    worded = (documents.where(F.col("source").isNotNull() & F.col("text").isNotNull())
-              .select(F.col("source").alias("_site"), F.xxhash64("source", "text").alias("_page"), keys.alias("_keys"),
-                      words.alias("_words")))
-    phrases = F.transform("_words", lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)))
-    # The smallest hashes are a random sample that pages with the same phrases share.
-    sample = F.slice(F.sort_array(F.array_distinct(phrases)), 1, PHRASES)
-    pages = kept(worded.select("_site", "_page", "_keys", sample.alias("_phrases")).distinct(),
-                 "site-pages")
+    pages = (documents.where(F.col("source").isNotNull() & F.col("text").isNotNull())
+             .select(F.col("source").alias("_site"), F.xxhash64("text").alias("_page"), keys.alias("_keys")).distinct())
     # The null key counts the site's pages.
-    counts = (with_copies(pages)
-              .select("_site", "_copies", F.explode(F.concat("_keys", F.array(F.lit(None).cast("long")))).alias("_key"))
-              .groupBy("_site", "_key").agg(F.round(F.sum(1 / F.col("_copies")), 6).alias("_pages"))
+    counts = (pages.select("_site", F.explode(F.concat("_keys", F.array(F.lit(None).cast("long")))).alias("_key"))
+              .groupBy("_site", "_key").agg(F.count(F.lit(1)).alias("_pages"))
               .where(F.col("_key").isNull() | (F.col("_pages") > least_pages)))
     counts = kept(counts, "site-lines")
     totals = counts.where(F.col("_key").isNull()).select("_site", F.col("_pages").alias("_total"))

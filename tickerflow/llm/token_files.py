@@ -33,6 +33,7 @@ from tickerflow.llm.word_tokens import text_slices, word_encoder
 
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 500
+DICTIONARY_TEXT = 20_000  # characters of a sampled document that the dictionary may learn from
 BLOCK_BYTES = 4 << 20
 LEVEL = 3
 BLOCKS = ("shard int, shard_start long, first_doc_id {0}, last_doc_id {0}, doc_ids array<{0}>, "
@@ -45,7 +46,7 @@ def _serialised(ids: np.ndarray, end_id: int, id_bytes: int) -> bytes:
 
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int,
                      most: int = DICTIONARY_DOCUMENTS) -> bytes:
-    """A compression dictionary from the ids of at most ``most`` sampled documents.
+    """A compression dictionary from the ids of at most ``most`` sampled documents, of long ones their beginning.
 
     It only affects the size of the result. Too few samples to train on give an
     empty dictionary.
@@ -53,7 +54,8 @@ def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int,
     total = documents.count()
     if not total:
         return b""
-    sample = documents.select("text").sample(min(1.0, 1.2 * most / total), seed=7).limit(most).toArrow()
+    sample = documents.select(F.substring("text", 1, DICTIONARY_TEXT).alias("text")).sample(
+        min(1.0, 1.2 * most / total), seed=7).limit(most).toArrow()
     encoder = word_encoder(tokenizer)
     id_bytes = 2 if encoder.size <= 1 << 16 else 4
     texts = sample.column("text").combine_chunks()
