@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tickerflow.llm import language_id, quality_model, vector_search
+from tickerflow.llm import hard_negatives, language_id, quality_model, vector_search
 
 
 def test_language_of_unseen_texts(spark):
@@ -94,3 +95,50 @@ def test_nearest_vectors_against_brute_force(spark):
     few = spark.createDataFrame(rows[:5], "vec_id long, embedding array<double>")
     assert vector_search.nearest_vectors(few, few).count() == 20
     assert vector_search.nearest_vectors(few.limit(0), few).count() == 0
+
+
+def test_hard_negatives_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Made-up clusters, with equal vectors and ties, and labels that partly follow them.
+    centres = rng.standard_normal((12, 8))
+    vectors = centres[rng.integers(0, 12, 900)] + 0.2 * rng.standard_normal((900, 8))
+    vectors /= np.sqrt((vectors ** 2).sum(1))[:, None]
+    vectors[200:260] = vectors[200]
+    labels = np.where(rng.random(900) < 0.8, (vectors @ centres.T).argmax(1) % 4, rng.integers(0, 4, 900))
+    labels[:3] = 9
+    whole = np.floor(256 * vectors).astype(int)
+    expected = set()
+    for anchor in range(0, 900, 10):
+        scores = whole @ whole[anchor]
+        order = np.lexsort((np.arange(900), -scores))
+        for positive in [i for i in order if labels[i] == labels[anchor] and i != anchor][:5]:
+            below = [i for i in order if labels[i] != labels[anchor]
+                     and 50 * scores[positive] <= 100 * scores[i] <= 95 * scores[positive]][:3]
+            expected |= {(anchor, positive, rank + 1, i, scores[positive], scores[i]) for rank, i in enumerate(below)}
+    rows = [(i, int(label), v.tolist(), 1) for i, (v, label) in enumerate(zip(vectors, labels))]
+    odd = [(1000, None, rows[1][2], 1), (1010, 1, None, 1), (1020, 1, [float("nan")] * 8, 1), (1030, 1, [None] * 8, 1),
+           (1040, 1, [1.0], 1), (None, 1, rows[2][2], 1), (1050, 1, [1e200] * 8, 1), rows[10]]
+    frame = spark.createDataFrame(rows + odd, "vec_id long, label int, embedding array<double>, leaf int")
+    for leaf in (hard_negatives.LEAF, 40):
+        found = hard_negatives.hard_negatives(frame, F.col("vec_id") % 10 == 0, leaf=leaf).collect()
+        assert len(found) == len(expected) and {tuple(row) for row in found} == expected
+    assert hard_negatives.hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_subtrees_without_the_scores_are_passed_over():
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.integers(-200, 200, (40, 8)), 30, axis=0) + rng.integers(0, 5, (1200, 8)).astype(float)
+    tree = hard_negatives.SplitTree(vectors, np.sqrt((vectors ** 2).sum(1).max()), 1200, 30, fan_out=6)
+
+    def seen(node, found, nearest):
+        for j in np.unique(nearest):
+            tree.low[node][:, j] = found[nearest == j].min(0)
+            tree.high[node][:, j] = found[nearest == j].max(0)
+
+    leaves = tree.place(vectors, seen)
+    scores = vectors @ vectors.T
+    best = scores.max(1)
+    row, leaf = tree.reached(vectors, best * 0.9, best)
+    reached = set(zip(row.tolist(), leaf.tolist()))
+    wanted = {(i, leaves[j]) for i, j in zip(*np.nonzero((scores >= 0.9 * best[:, None]) & (scores <= best[:, None])))}
+    assert wanted <= reached and len(reached) < 0.5 * 1200 * tree.leaves
