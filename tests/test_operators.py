@@ -21,7 +21,7 @@ from tickerflow.operators.configs import parse_configs
 from tickerflow.operators.feeds import feed_items
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.schemas import BOARD_SNAPSHOTS, COMPANY_PROFILES
-from tickerflow.sinks.jobs import write_clean_quotes
+from tickerflow.sinks.clean_store import clean_store
 
 UTC = dt.timezone.utc
 
@@ -191,12 +191,12 @@ def test_clean_partition_replay_replaces_only_its_snapshot(spark, tmp_path):
     first = spark.createDataFrame([board_row(stockSymbol="AAA", exchange="hose", matchedPrice="10"),
                                    board_row(stockSymbol="BBB", exchange="hose", matchedPrice="20",
                                              snapshot_stamp="03-04-2024-02-01-08")], BOARD_SNAPSHOTS)
-    out = str(tmp_path / "clean")
-    write_clean_quotes(clean_quotes(first, profiles, extra=("snapshot_stamp",)), out)
+    store = clean_store(spark, str(tmp_path))
+    store.land(clean_quotes(first, profiles, extra=("snapshot_stamp",)))
     replay = spark.createDataFrame([board_row(stockSymbol="AAA", exchange="hose", matchedPrice="11")], BOARD_SNAPSHOTS)
-    write_clean_quotes(clean_quotes(replay, profiles, extra=("snapshot_stamp",)), out)
-    write_clean_quotes(clean_quotes(replay, profiles, extra=("snapshot_stamp",)), out)
-    got = sorted((r.stockSymbol, r.matchedPrice) for r in spark.read.parquet(out).collect())
+    store.land(clean_quotes(replay, profiles, extra=("snapshot_stamp",)))
+    store.land(clean_quotes(replay, profiles, extra=("snapshot_stamp",)))
+    got = sorted((r.stockSymbol, r.matchedPrice) for r in store.read().collect())
     assert got == [("AAA", 11.0), ("BBB", 20.0)]
 
 

@@ -13,39 +13,36 @@ from tests.frames import duck, rows_of_duck, rows_of_spark
 from tickerflow.operators.board import landed_rows, lost_pointers, snapshot_pointers
 from tickerflow.operators.configs import POINTER_TOPIC, accepted_configs, decode_pointers, resolve_pointers
 from tickerflow.operators.news import archive_mentions
-from tickerflow.operators.quotes import clean_quotes
+from tickerflow.operators.quotes import SNAPSHOT_KEY, clean_quotes
 from tickerflow.plans import board, feeds, news, quotes
 from tickerflow.schemas import CLEAN_QUOTE_NAMES
 from tickerflow.sinks import clean_store
 from tickerflow.sinks import jobs as K
+from tickerflow.sinks.files import documents_with_ids, publish_messages
 from tickerflow.sources.tables import read_table
 
 
 def test_landing_and_pointers_replay_idempotently(spark, sf001, tmp_path):
     landed = landed_rows(read_table(spark, sf001, "board_snapshots"))
-    raw_root, ptr_root = str(tmp_path / "raw"), str(tmp_path / "pointers")
+    store, messages_path = clean_store.raw_store(spark, str(tmp_path)), str(tmp_path / "pointers")
     pointers = snapshot_pointers(landed, read_table(spark, sf001, "source_configs"))
     for _ in range(2):
-        K.write_raw_snapshots(landed, raw_root)
-        K.publish_pointers(pointers, ptr_root)
-    assert spark.read.parquet(raw_root).count() == landed.count()
-    messages = spark.read.json(ptr_root)
+        store.land(landed)
+        publish_messages(K.pointer_messages(pointers), messages_path, POINTER_TOPIC, ["request_exchange"])
+    assert store.read().count() == landed.count()
+    messages = spark.read.json(messages_path)
     assert messages.count() == pointers.count()
     first = json.loads(messages.where("topic = 'crawl_data'").first()["value"])
     assert set(first) == {"data_dir", "config_dir", "time_stamp"}
 
 
-def test_clean_documents_have_unique_stable_ids(spark, sf001, tmp_path):
-    clean = clean_quotes(read_table(spark, sf001, "board_snapshots"), read_table(spark, sf001, "company_profiles"),
+def test_clean_documents_have_unique_stable_ids(spark, sf0001):
+    clean = clean_quotes(read_table(spark, sf0001, "board_snapshots"), read_table(spark, sf0001, "company_profiles"),
                          extra=("snapshot_stamp",))
-    out = str(tmp_path / "docs")
-    K.write_quote_documents(clean, out)
-    first = {r.doc_id for r in spark.read.json(out).select("doc_id").collect()}
-    K.write_quote_documents(clean, out)
-    docs = spark.read.json(out)
-    assert docs.count() == clean.count() == len(first)
-    assert {r.doc_id for r in docs.select("doc_id").collect()} == first
-    body = json.loads(docs.first()["document"])
+    first, again = ({r.doc_id: r.document for r in documents_with_ids(rows, SNAPSHOT_KEY).collect()}
+                    for rows in (clean, clean.repartition(5)))
+    assert first == again and len(first) == clean.count()
+    body = json.loads(next(iter(first.values())))
     assert "matchedPrice" in body and "time_stamp" in body
 
 
@@ -89,9 +86,9 @@ def test_loads_of_clean_quotes_replay_to_the_same_store(spark, sf0001, tmp_path)
     listings = []
     for _ in range(2):
         clean_store.load_landed_days(board_rows, profiles, store)
-        listings.append(rows_of_spark(clean_store.stored_partitions(spark, store)))
+        listings.append(rows_of_spark(clean_store.stored_snapshots(spark, store)))
     assert listings[0] == listings[1] == rows_of_duck(duck(tables), quotes.CLEAN_QUOTE_PARTITIONS_SQL)[1]
-    stored = clean_store.stored_quotes(spark, store).select(*CLEAN_QUOTE_NAMES, "request_exchange")
+    stored = clean_store.clean_store(spark, store).read().select(*CLEAN_QUOTE_NAMES, "request_exchange")
     assert rows_of_spark(stored) == rows_of_spark(quotes.clean_board_quotes(spark, tables))
 
 

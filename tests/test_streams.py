@@ -223,9 +223,8 @@ def test_article_stream_columns(spark, sf001):
 
 def test_quote_stream_reads_only_named_landed_snapshots(spark, sf001, tmp_path):
     from tickerflow.operators.board import landed_rows
-    from tickerflow.sinks.jobs import write_raw_snapshots
     landed_root = str(tmp_path / "raw")
-    write_raw_snapshots(landed_rows(read_table(spark, sf001, "board_snapshots")), landed_root)
+    write_days(landed_rows(read_table(spark, sf001, "board_snapshots")), landed_root)
     state = str(tmp_path / "state")
     SQ.run_board_quote_stream(spark, sf001, state, landed_root, read_table(spark, sf001, "company_profiles"),
                               read_table(spark, sf001, "source_configs"))

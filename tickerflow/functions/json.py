@@ -1,10 +1,10 @@
 """Strict JSON reading of text columns.
 
 ``try_parse_json`` reads the first JSON value of a text and ignores anything
-after it. A text holding exactly one document is recognised by making it the
-first of two array elements: ``[<text>,0]`` is a two-element array only when the
-text is one complete JSON value. Two documents or a truncated one make it
-invalid, and a stray bracket ends the array before the second element.
+after it. A text holding exactly one document is recognised by putting it into an
+array beside a 0, once as the first of two elements and once as the last. Both
+arrays have two elements only when the text is one complete JSON value: brackets
+or commas of its own would end one of the arrays early or add elements to it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 def single_document(text: Column) -> Column:
     """The text's JSON value as a VARIANT when it holds exactly one document, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 2, F.element_at(items, 1))
+    def items(*parts: Column | str) -> Column:
+        array = F.try_parse_json(F.concat(*[F.lit(part) if isinstance(part, str) else part for part in parts]))
+        return F.try_variant_get(array, "$", "array<variant>")
+    first = items("[", text, ",0]")
+    return F.when((F.size(first) == 2) & (F.size(items("[0,", text, "]")) == 2), F.element_at(first, 1))
 
 
 def variant_kind(v: Column) -> Column:

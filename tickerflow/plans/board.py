@@ -11,8 +11,9 @@ from tickerflow.plans.sqlparts import market_date
 from tickerflow.schemas import BOARD_PAYLOAD_FIELDS, BOARD_TEXT_FIELDS
 from tickerflow.functions.numbers import NUMBER_PATTERN
 from tickerflow.session import state_folder
-from tickerflow.sinks.files import publish_messages, read_or_empty
-from tickerflow.sinks.jobs import pointer_messages, write_configs, write_days
+from tickerflow.sinks.clean_store import raw_store
+from tickerflow.sinks.files import publish_messages
+from tickerflow.sinks.jobs import pointer_messages, write_configs
 from tickerflow.sources.tables import read_table
 
 
@@ -23,12 +24,11 @@ def land_board_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_board(spark: SparkSession, root: str) -> DataFrame:
-    """Land the rows fetched in trading hours by exchange and day, publish a message per snapshot; return the pointers."""
+    """Land the rows fetched in trading hours by snapshot, publish a message for each; return the pointers."""
     state = state_folder(spark, "landed_board")
-    landed = B.landed_rows(read_table(spark, root, "board_snapshots"))
-    write_days(landed, f"{state}/raw")
-    stored = read_or_empty(spark, f"{state}/raw", landed.schema)
-    pointers = B.snapshot_pointers(stored, read_table(spark, root, "source_configs"))
+    store = raw_store(spark, state)
+    store.land(B.landed_rows(read_table(spark, root, "board_snapshots")))
+    pointers = B.snapshot_pointers(store.read(), read_table(spark, root, "source_configs"))
     publish_messages(pointer_messages(pointers), f"{state}/messages", POINTER_TOPIC, [])
     return pointers
 

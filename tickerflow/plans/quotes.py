@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.operators import market as M
 from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date, stamp_iso
 from tickerflow.operators.quotes import SNAPSHOT_KEY, clean_quotes
 from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
 from tickerflow.session import state_folder
-from tickerflow.sinks.clean_store import load_landed_days, stored_partitions, stored_quotes
+from tickerflow.sinks.clean_store import clean_store, load_landed_days, stored_snapshots
 from tickerflow.sinks.files import documents_with_ids
-from tickerflow.sinks.jobs import write_days
+from tickerflow.sinks.stores import DAY
 from tickerflow.sources.tables import read_table
 
+# Clean rows that fill a file of 128 MB, at about 100 compressed bytes each.
+ROWS_PER_FILE = 1_300_000
+
 
 def _clean(spark: SparkSession, root: str, extra=("fetched_at", "company_matched"), copies: bool = False) -> DataFrame:
     return clean_quotes(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"),
@@ -31,19 +35,33 @@ def clean_board_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_clean_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Store clean quotes by exchange and day and one search document per row; return the stored rows."""
-    store = state_folder(spark, "clean_quotes")
-    write_days(_clean(spark, root, extra=("snapshot_stamp",)), f"{store}/clean")
-    stored = stored_quotes(spark, store)
-    documents_with_ids(stored, SNAPSHOT_KEY).write.json(f"{store}/documents")
+    """Store clean quotes by snapshot and one search document per row; return the stored rows."""
+    folder = state_folder(spark, "clean_quotes")
+    store = clean_store(spark, folder)
+    store.land(_clean(spark, root, extra=("snapshot_stamp",)))
+    stored = store.read().drop("market_date")
+    documents_with_ids(stored, SNAPSHOT_KEY).write.json(f"{folder}/documents")
     return stored.select(*CLEAN_QUOTE_NAMES, "request_exchange")
 
 
 def clean_quote_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Load the board into a store of clean quotes day by day, as it landed, and list the stored partitions."""
+    """Load the board into a store of clean quotes day by day, as it landed, and list the stored snapshots."""
     store = state_folder(spark, "clean_quotes")
     load_landed_days(read_table(spark, root, "board_snapshots"), read_table(spark, root, "company_profiles"), store)
-    return stored_partitions(spark, store)
+    return stored_snapshots(spark, store)
+
+
+def compact_quote_days(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the small files that each day's snapshots left in the clean quote store; list the days before and after."""
+    store = clean_store(spark, state_folder(spark, "clean_quotes"))
+    clean = _clean(spark, root, extra=("snapshot_stamp",))
+    snapshots = read_table(spark, root, "board_snapshots").select(*SNAPSHOT_KEY).distinct().count()
+    # As single snapshots leave it: about one file for each.
+    store.land(clean.repartition(max(1, snapshots), *SNAPSHOT_KEY))
+    before = store.days().select(*DAY, F.col("n_files").alias("n_files_before")).checkpoint()
+    store.merge_days(rows_per_file)
+    after = store.days().withColumnRenamed("n_files", "n_files_after")
+    return after.join(before, DAY).select(*DAY, "n_snapshots", "n_rows", "n_files_before", "n_files_after")
 
 
 def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
