@@ -19,6 +19,22 @@ def ticker_mentions_daily(mentions: DataFrame) -> DataFrame:
                                             F.count_distinct("id").alias("n_articles")))
 
 
+def volume_and_news(summary: DataFrame, mentions: DataFrame, days: int = 5) -> DataFrame:
+    """Daily symbol rows with the mean quantity of the ``days`` rows before, the ratio to it, and the day's mentions.
+
+    The mean is null for a symbol's first ``days`` rows, the ratio also when the
+    mean is 0.
+    """
+    before = Window.partitionBy("stockSymbol", "exchange").orderBy("market_date").rowsBetween(-days, -1)
+    usual = F.when(F.count(F.lit(1)).over(before) == days, F.avg("traded_qty").over(before))
+    rows = summary.select("stockSymbol", "exchange", "market_date", "traded_qty", usual.alias("usual_qty"))
+    named = mentions.select(F.col("tag").alias("stockSymbol"), F.col("pub_date").alias("market_date"), "n_mentions")
+    ratio = F.when(F.col("usual_qty") != 0, F.col("traded_qty") / F.col("usual_qty"))
+    return rows.join(named, ["stockSymbol", "market_date"], "left").select(
+        "stockSymbol", "exchange", "market_date", "traded_qty", "usual_qty", ratio.alias("volume_ratio"),
+        F.coalesce("n_mentions", F.lit(0).cast("long")).alias("n_mentions"))
+
+
 def top_mentioned_tickers(mentions: DataFrame, k: int = 10) -> DataFrame:
     """The k most mentioned tickers (ties by tag, binary order) with their rank.
 

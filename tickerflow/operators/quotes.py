@@ -9,7 +9,7 @@ refresh at or before ``fetched_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions import numbers as N
@@ -44,6 +44,17 @@ def distinct_deliveries(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(keys)
 
 
+def delivery_id(raw: DataFrame) -> Column:
+    """SHA-256 of a raw row without its arrival time: copies of one delivery share it.
+
+    The row is serialised as JSON with nulls kept, so rows that differ only in
+    where a null sits still get different ids (Spark's column hash functions
+    skip nulls and would not tell them apart).
+    """
+    cols = [c for c in raw.columns if c != "landed_at"]
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
 def company_lookup(profiles: DataFrame) -> DataFrame:
     """Parsed company attributes per version, valid from ``refresh_at`` until ``valid_to``."""
     needed = pruned_profiles(profiles, COMPANY_STRING + COMPANY_DOUBLE_PROFILE + COMPANY_LONG_PROFILE,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.operators import article_versions as AV
 from tickerflow.operators import news as NW
 from tickerflow.operators import news_analytics as NA
 from tickerflow.operators import vendor as V
@@ -14,6 +15,7 @@ from tickerflow.operators.market import priced
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.functions import times as TM
 from tickerflow.functions.text import NON_WORD_PATTERN
+from tickerflow.plans.quotes import DAILY_SYMBOL_SUMMARY_SQL, daily_symbol_summary
 from tickerflow.plans.sqlparts import iso_market_date
 from tickerflow.schemas import ARTICLE_COLUMNS
 from tickerflow.session import state_folder
@@ -67,6 +69,14 @@ def store_mentions(spark: SparkSession, root: str) -> DataFrame:
     return stored_mentions(spark, state)
 
 
+def latest_article_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the articles of the whole message log as they were last delivered, and return them."""
+    store = AV.article_store(spark, state_folder(spark, "article_versions"))
+    AV.update_articles(read_table(spark, root, "bus_messages"),
+                       NW.ticker_dictionary(read_table(spark, root, "company_profiles")), store)
+    return store.read().select(*AV.KEY, "id", *AV.TEXTS, "tag", F.size("versions").cast("long").alias("n_versions"))
+
+
 def retag_archive(spark: SparkSession, root: str) -> DataFrame:
     """Tag the whole archive anew, store it with its mention documents, and return the stored articles.
 
@@ -109,6 +119,11 @@ def ticker_mentions_daily(spark: SparkSession, root: str) -> DataFrame:
     return NA.ticker_mentions_daily(article_mentions(spark, root))
 
 
+def volume_and_news_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's traded quantity against its usual one, beside the day's mentions in the news."""
+    return NA.volume_and_news(daily_symbol_summary(spark, root), ticker_mentions_daily(spark, root))
+
+
 def top_mentioned_tickers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return NA.top_mentioned_tickers(article_mentions(spark, root), k=k)
 
@@ -226,6 +241,22 @@ tags AS (SELECT msg_id, item_pos, string_agg(tok, ' ' ORDER BY pos) AS tag
 SELECT new.*, coalesce(tags.tag, '') AS tag FROM new LEFT JOIN tags USING (msg_id, item_pos)
 """
 
+# Articles as last delivered, whether their id is known or not.
+LATEST_ARTICLE_VERSIONS_SQL = f"""
+WITH items AS (SELECT * FROM ({ITEMS_SQL}) WHERE pubDate IS NOT NULL AND link <> ''),
+v AS (SELECT source, link, count(*) AS n_versions
+      FROM (SELECT DISTINCT source, link, title, description, content, pubDate FROM items) GROUP BY ALL),
+l AS (SELECT * FROM items
+      QUALIFY row_number() OVER (PARTITION BY source, link ORDER BY msg_id DESC, item_pos DESC) = 1),
+toks AS (SELECT source, link, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
+         FROM (SELECT source, link, string_split(regexp_replace(content, '{NON_WORD_PATTERN}', '', 'g'), ' ') AS t FROM l)),
+tags AS (SELECT source, link, string_agg(tok, ' ' ORDER BY pos) AS tag FROM toks
+         WHERE tok IN (SELECT companyProfile.symbol FROM company_profiles WHERE companyProfile.symbol IS NOT NULL)
+         GROUP BY ALL)
+SELECT source, link, id, title, description, content, pubDate, coalesce(tag, '') AS tag, n_versions
+FROM l JOIN v USING (source, link) LEFT JOIN tags USING (source, link)
+"""
+
 RETAG_ARCHIVE_SQL = f"""
 WITH a AS (SELECT *, row_number() OVER () AS n FROM article_archive),
 toks AS (SELECT n, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
@@ -283,6 +314,18 @@ SELECT tag, {iso_market_date('pubDate')} AS pub_date, count(*) AS n_mentions, co
 FROM ({MENTIONS_SQL}) GROUP BY ALL
 """
 
+VOLUME_AND_NEWS_DAILY_SQL = f"""
+WITH d AS (SELECT stockSymbol, exchange, market_date, traded_qty,
+                  avg(traded_qty) OVER w AS mean_qty, count(*) OVER w AS n
+           FROM ({DAILY_SYMBOL_SUMMARY_SQL})
+           WINDOW w AS (PARTITION BY stockSymbol, exchange ORDER BY market_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+u AS (SELECT *, CASE WHEN n = 5 THEN mean_qty END AS usual_qty FROM d)
+SELECT u.stockSymbol, u.exchange, u.market_date, u.traded_qty, u.usual_qty,
+       CASE WHEN u.usual_qty <> 0 THEN u.traded_qty / u.usual_qty END AS volume_ratio,
+       coalesce(m.n_mentions, 0) AS n_mentions
+FROM u LEFT JOIN ({TICKER_MENTIONS_DAILY_SQL}) m ON m.tag = u.stockSymbol AND m.pub_date = u.market_date
+"""
+
 TOP_MENTIONED_TICKERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n_mentions DESC, tag) AS INTEGER) AS rank, tag, n_mentions, n_articles
 FROM (SELECT tag, count(*) AS n_mentions, count(DISTINCT id) AS n_articles FROM ({MENTIONS_SQL}) GROUP BY tag)

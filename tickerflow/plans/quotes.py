@@ -10,9 +10,10 @@ from tickerflow.plans.sqlparts import dbl0, iso_market_date, lng0, market_date,
 from tickerflow.operators.quotes import SNAPSHOT_KEY, clean_quotes
 from tickerflow.schemas import CLEAN_QUOTE_COLUMNS, CLEAN_QUOTE_NAMES
 from tickerflow.session import state_folder
-from tickerflow.sinks.clean_store import clean_store, load_landed_days, stored_snapshots
+from tickerflow.sinks.clean_store import clean_store, load_landed_days, raw_store, stored_snapshots
 from tickerflow.sinks.files import documents_with_ids
 from tickerflow.sinks.stores import DAY
+from tickerflow.sources.snapshots import decode_quote_responses, failed_responses
 from tickerflow.sources.tables import read_table
 
 # Clean rows that fill a file of 128 MB, at about 100 compressed bytes each.
@@ -64,6 +65,18 @@ def compact_quote_days(spark: SparkSession, root: str, rows_per_file: int = ROWS
     return after.join(before, DAY).select(*DAY, "n_snapshots", "n_rows", "n_files_before", "n_files_after")
 
 
+def quotes_from_responses(responses: DataFrame, profiles: DataFrame, state: str) -> DataFrame:
+    """Clean quotes from the price board's responses: land the decoded rows by snapshot, set failed responses aside.
+
+    Each record gives a row, equal ones too.
+    """
+    failed_responses(responses).write.parquet(f"{state}/failed_responses")
+    store = raw_store(responses.sparkSession, state)
+    store.land(decode_quote_responses(responses))
+    clean = clean_quotes(store.read().drop("market_date"), profiles, extra=(), copies=True)
+    return clean.select(*CLEAN_QUOTE_NAMES, "request_exchange")
+
+
 def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_symbol_summary(_quotes_alone(spark, root, copies=True))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tickerflow.functions import times as TM
 from tickerflow.operators.market import price_limit_rows
-from tickerflow.operators.quotes import type_quote_fields
+from tickerflow.operators.quotes import delivery_id, type_quote_fields
 from tickerflow.schemas import BOARD_SNAPSHOTS
 from tickerflow.sinks.files import overwrite_partitions, read_or_empty
 from tickerflow.streaming.sources import run_available, spread, table_stream
@@ -34,17 +34,6 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return typed
 
 
-def delivery_id(raw: DataFrame):
-    """SHA-256 of a raw row without its arrival time: copies of one delivery share it.
-
-    The row is serialised as JSON with nulls kept, so rows that differ only in
-    where a null sits still get different ids (Spark's column hash functions
-    skip nulls and would not tell them apart).
-    """
-    cols = [c for c in raw.columns if c != "landed_at"]
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
-
-
 def narrow_rows(raw: DataFrame) -> DataFrame:
     """What bars need from a raw row: its delivery id, clean symbol keys, fetch time, price and quantity."""
     typed = typed_rows(raw.withColumn("delivery_id", delivery_id(raw)))
