@@ -49,3 +49,13 @@ def test_refresh_chain_reproduces_latest_dimension(spark, sf001, tmp_path):
                                                  F.col("source_list_pos").alias("list_pos"))
     got = dim.select("stockSymbol", "exchange", "refresh_at", "list_pos")
     assert rows_of_spark(got) == rows_of_spark(expected)
+
+
+def test_company_document_keeps_symbols_with_dashes(spark, tmp_path):
+    rows = [("AAA-B", "hose", ("AAA-B",), None, "2024-03-05T23:59:59"), ("AAA", "hnx", None, ("x",), "2024-03-05T23:59:59")]
+    dimension = spark.createDataFrame(rows, "stockSymbol string, exchange string, companyProfile struct<symbol:string>, "
+                                            "companyStatistics struct<symbol:string>, expires_at string")
+    R.write_company_document(dimension, str(tmp_path / "document"))
+    back = R.scan_company_document(spark, str(tmp_path / "document")).select(
+        "stockSymbol", "exchange", "companyProfile.symbol", "companyStatistics.symbol", "expires_at").collect()
+    assert sorted(map(tuple, back)) == [("AAA", "hnx", None, "x", rows[0][4]), ("AAA-B", "hose", "AAA-B", None, rows[0][4])]

@@ -7,7 +7,7 @@ and the fetch and arrival instants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions import numbers as N
@@ -41,7 +41,7 @@ def snapshot_pointers(landed: DataFrame, configs: DataFrame) -> DataFrame:
     """One pointer per landed (request_exchange, snapshot_stamp), resolved to its configuration."""
     counts = landed.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("n_rows"))
     cfg = board_configs(configs).select(F.col("exchange").alias("request_exchange"), "config_dir", "hadoop_dir")
-    out = counts.join(F.broadcast(cfg), "request_exchange", "left")
+    out = counts.join(cfg, "request_exchange", "left")
     return out.select(*SNAPSHOT, "config_dir",
                       F.concat("hadoop_dir", "snapshot_stamp", F.lit(".parquet")).alias("data_dir"),
                       F.col("snapshot_stamp").alias("time_stamp"), "n_rows")
@@ -57,19 +57,19 @@ def lost_pointers(pointers: DataFrame, resolved: DataFrame) -> DataFrame:
 def quote_field_quality(raw: DataFrame) -> DataFrame:
     """Per payload field: rows, nulls, blanks and (numeric fields) unreadable values.
 
-    Each row is unpivoted to (field, value) pairs inside the scan stage and
-    counted per field; partial aggregation collapses the pairs to 66 rows per
-    task before anything is shuffled.
+    All fields are counted in one pass over the rows; the single row of counts is
+    then turned into one row per field.
     """
-    entries = F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).alias("v")) for n in BOARD_PAYLOAD_FIELDS])
-    text_fields = F.array(*[F.lit(n) for n in BOARD_TEXT_FIELDS])
-    v = F.col("v")
-    unreadable = (v != "") & ~N.is_number(v) & ~F.array_contains(text_fields, F.col("field"))
-    return (raw.select(F.inline(entries)).groupBy("field").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(v.isNull(), 1)).alias("n_null"),
-        F.count(F.when(v == "", 1)).alias("n_blank"),
-        F.count(F.when(unreadable, 1)).alias("n_unreadable")))
+    def counts(name: str) -> Column:
+        value = F.col(name)
+        unreadable = F.lit(False) if name in BOARD_TEXT_FIELDS else (value != "") & ~N.is_number(value)
+        return F.struct(F.count_if(value.isNull()).alias("n_null"), F.count_if(value == "").alias("n_blank"),
+                        F.count_if(unreadable).alias("n_unreadable")).alias(name)
+    counted = raw.agg(F.count(F.lit(1)).alias("n_rows"), *[counts(name) for name in BOARD_PAYLOAD_FIELDS])
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), "n_rows",
+                                F.col(name)["n_null"].alias("n_null"), F.col(name)["n_blank"].alias("n_blank"),
+                                F.col(name)["n_unreadable"].alias("n_unreadable")) for name in BOARD_PAYLOAD_FIELDS])
+    return counted.where(F.col("n_rows") > 0).select(F.inline(fields))
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:

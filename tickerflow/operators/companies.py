@@ -106,7 +106,7 @@ def stale_check(profiles: DataFrame, as_of: DataFrame) -> DataFrame:
     ``as_of`` is a DataFrame with one timestamp column ``as_of``.
     """
     runs = profiles.select("refresh_at").distinct()
-    latest = (as_of.join(F.broadcast(runs), F.col("refresh_at") <= F.col("as_of"), "left")
+    latest = (as_of.join(runs, F.col("refresh_at") <= F.col("as_of"), "left")
               .groupBy("as_of").agg(F.max("refresh_at").alias("latest_refresh_at")))
     expiry = expiry_micros(F.col("latest_refresh_at"))
     return latest.select(
@@ -129,14 +129,14 @@ def dimension_fold(profiles: DataFrame) -> DataFrame:
     n_refreshes = runs.agg(F.max("refresh_no")).scalar()
     versions = with_validity(company_versions(profiles).select(*KEY, "refresh_at", "list_pos"))
     numbered = (versions
-                .join(F.broadcast(runs), "refresh_at")
-                .join(F.broadcast(runs.select(F.col("refresh_at").alias("valid_to"),
-                                              F.col("refresh_no").alias("next_no"))), "valid_to", "left"))
+                .join(runs, "refresh_at")
+                .join(runs.select(F.col("refresh_at").alias("valid_to"), F.col("refresh_no").alias("next_no")),
+                      "valid_to", "left"))
     last_no = F.coalesce(F.col("next_no") - 1, n_refreshes)
     spans = numbered.select(*KEY, F.col("refresh_at").alias("source_refresh_at"),
                             F.col("list_pos").alias("source_list_pos"),
                             F.explode(F.sequence(F.col("refresh_no"), last_no)).alias("refresh_no"))
-    return (spans.join(F.broadcast(runs), "refresh_no")
+    return (spans.join(runs, "refresh_no")
             .select("refresh_at", *KEY, "source_refresh_at", "source_list_pos",
                     (F.col("source_refresh_at") != F.col("refresh_at")).alias("carried")))
 
@@ -169,7 +169,7 @@ def listing_changes(profiles: DataFrame) -> DataFrame:
     """Keys added to or dropped from the listings between consecutive refreshes."""
     runs = refresh_runs(profiles)
     present = (profiles.select(*KEY, "refresh_at").distinct()
-               .join(F.broadcast(runs), "refresh_at"))
+               .join(runs, "refresh_at"))
     nxt = present.select(*KEY, (F.col("refresh_no") - 1).alias("refresh_no"), F.lit(True).alias("in_next"))
     cur = present.select(*KEY, "refresh_no", F.lit(True).alias("in_cur"))
     both = cur.join(nxt, KEY + ["refresh_no"], "full_outer")
@@ -180,7 +180,7 @@ def listing_changes(profiles: DataFrame) -> DataFrame:
     dropped = (both.where(F.col("in_next").isNull())
                .select(*KEY, (F.col("refresh_no") + 1).alias("refresh_no"), F.lit("dropped").alias("event")))
     return (added.where(F.col("refresh_no") >= 2).unionByName(dropped)
-            .join(F.broadcast(runs), "refresh_no")
+            .join(runs, "refresh_no")
             .select(*KEY, "refresh_at", "event"))
 
 

@@ -46,14 +46,6 @@ def decode_listings(board_responses: DataFrame) -> DataFrame:
                        (F.col("p") + 1).cast("int").alias("list_pos")).where(F.col("stockSymbol").isNotNull())
 
 
-def union_exchanges(*listings: DataFrame) -> DataFrame:
-    """All exchanges' listings in one table; a symbol listed on two exchanges gives two rows."""
-    out = listings[0]
-    for more in listings[1:]:
-        out = out.unionByName(more)
-    return out
-
-
 def decode_profiles(profile_responses: DataFrame) -> DataFrame:
     """(symbol, companyProfile, companyStatistics) per status-200 profile response, keyed by the requested symbol."""
     doc = F.from_json(F.col("body"), PROFILE_RESPONSE)
@@ -91,6 +83,18 @@ COMPANY_DOCUMENT = T.StructType([
 ])
 
 
+def write_company_document(dimension: DataFrame, path: str) -> None:
+    """Write the dimension as one keyed document ``{time_stamp, data: {SYMBOL-exchange: {...}}}`` to the new folder ``path``.
+
+    The document is a single JSON value, so one task writes it; exchanges list a
+    few thousand companies.
+    """
+    company = F.struct(company_key(F.col("stockSymbol"), F.col("exchange")).alias("key"),
+                       F.struct("companyProfile", "companyStatistics").alias("value"))
+    document = dimension.agg(F.max("expires_at").alias("time_stamp"), F.map_from_entries(F.collect_list(company)).alias("data"))
+    document.write.json(path)
+
+
 def scan_company_document(spark: SparkSession, path: str) -> DataFrame:
     """Read a keyed company document ``{time_stamp, data: {SYMBOL-exchange: {...}}}`` as one row per key."""
     doc = spark.read.schema(COMPANY_DOCUMENT).option("multiLine", "true").json(path)

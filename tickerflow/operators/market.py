@@ -282,4 +282,4 @@ def index_member_rows(raw: DataFrame, members: DataFrame, group: str = "TOP30")
             .select(F.col("stockSymbol").alias("_m_symbol"), F.col("exchange").alias("_m_exchange")).distinct())
     cond = ((F.coalesce(raw["stockSymbol"], F.lit("undefined")) == F.col("_m_symbol"))
             & (F.coalesce(raw["exchange"], F.lit("undefined")) == F.col("_m_exchange")))
-    return raw.join(F.broadcast(keys), cond, "left_semi")
+    return raw.join(keys, cond, "left_semi")

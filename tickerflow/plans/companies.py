@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators import companies as C
 from tickerflow.operators import company_refresh as R
 from tickerflow.schemas import COMPANY_PROFILE_FIELDS, COMPANY_STATISTICS_FIELDS
+from tickerflow.session import state_folder
 from tickerflow.sinks.jobs import write_company_version
 from tickerflow.sources.tables import read_table
 
@@ -19,6 +20,13 @@ def company_refresh(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_dimension(read_table(spark, root, "company_profiles"))
 
 
+def company_document(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current dimension as one keyed JSON document and return the companies read back from it."""
+    path = f"{state_folder(spark, 'company_document')}/companies"
+    R.write_company_document(company_refresh(spark, root), path)
+    return R.scan_company_document(spark, path)
+
+
 def refresh_from_responses(boards: DataFrame, profiles: DataFrame, previous: DataFrame | None, refresh_at: datetime,
                            store: str) -> DataFrame:
     """One refresh run: build the dimension from landed responses, store it as a version and return what was stored.
@@ -115,6 +123,11 @@ FROM v
 """
 
 
+COMPANY_DOCUMENT_SQL = f"""
+SELECT stockSymbol, exchange, companyProfile, companyStatistics, expires_at FROM ({COMPANY_REFRESH_SQL})
+"""
+
+
 def _changed_fields_sql() -> str:
     def leaves(struct: str, fields: list[str]) -> str:
         items = ", ".join(f"CASE WHEN p.{struct}.{f} IS DISTINCT FROM c.{struct}.{f} THEN '{struct}.{f}' END"

@@ -32,17 +32,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
-def to_documents(df: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One JSON document per row (null fields kept) with its document id, as bulk-index input.
-
-    ``keep`` columns are carried next to the document (for partitioning) and
-    left out of its body.
-    """
-    fields = [F.col(c) for c in df.columns if c != id_col and c not in keep]
-    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(F.col(id_col).alias("doc_id"), body.alias("document"), *keep)
-
-
 def publish_messages(values: DataFrame, path: str, topic: str, partition_by: list[str]) -> None:
     """Write (topic, value) messages as JSON lines, replacing the partitions they belong to."""
     overwrite_partitions(values.withColumn("topic", F.lit(topic)), path, partition_by, fmt="json")

@@ -115,26 +115,23 @@ class MinuteBarStream:
         raw = spread(raw)
         progress = read_or_empty(self.spark, self.path("progress"), _PROGRESS).where(F.col(BATCH) < batch_id)
         before = progress.agg(F.max("max_fetched_at")).scalar()
-        # Latest fetch among strictly earlier arrivals, in two levels so no task
-        # holds the whole micro-batch: the maximum per landed second (combined
-        # map-side) with a running maximum over those seconds, and, inside one
-        # landed second, a window over the strictly earlier arrivals. The rows
-        # are already partitioned by second for that window, so the join only
-        # moves the one-row-per-second table.
-        landed = F.unix_micros("landed_at")
-        second = F.floor(landed / F.lit(TM.MICROS_PER_SECOND))
-        rows = raw.withColumn("_landed", landed).withColumn("_second", second)
-        per_second = rows.groupBy("_second").agg(F.max("fetched_at").alias("second_max"))
-        prior = per_second.select(
+        # Latest fetch among strictly earlier arrivals. Rows are first reduced to one
+        # per arrival time, however many landed at once; running maxima over these,
+        # within each second and over the seconds before, are then joined back.
+        rows = raw.withColumn("_landed", F.unix_micros("landed_at"))
+        second = F.floor(F.col("_landed") / F.lit(TM.MICROS_PER_SECOND))
+        arrivals = rows.groupBy("_landed").agg(F.max("fetched_at").alias("latest")).withColumn("_second", second)
+        prior = arrivals.groupBy("_second").agg(F.max("latest").alias("second_max")).select(
             "_second", F.max("second_max").over(Window.orderBy("_second")
                                                 .rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"))
-        within = Window.partitionBy("_second").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
-        bound = F.greatest(F.col("within_max"), F.col("prior_max"), before)
-        judged = (rows.withColumn("within_max", F.max("fetched_at").over(within))
-                  .join(prior, "_second")
-                  .withColumn("late", F.coalesce(F.unix_micros("fetched_at")
-                                                 < F.unix_micros(bound) - F.lit(LATE_AFTER_MICROS), F.lit(False)))
-                  .drop("_landed", "_second", "within_max", "prior_max"))
+        within = Window.partitionBy("_second").orderBy("_landed").rowsBetween(Window.unboundedPreceding, -1)
+        bounds = (arrivals.withColumn("within_max", F.max("latest").over(within)).join(prior, "_second")
+                  .select("_landed", F.greatest("within_max", "prior_max").alias("bound")))
+        bound = F.unix_micros(F.greatest(F.col("bound"), before))
+        judged = (rows.join(bounds, "_landed")
+                  .withColumn("late", F.coalesce(F.unix_micros("fetched_at") < bound - F.lit(LATE_AFTER_MICROS),
+                                                 F.lit(False)))
+                  .drop("_landed", "bound"))
         # Both the side table and the on-time table read the judgement; keep it
         # for this micro-batch only (it is never written to a path it reads).
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
