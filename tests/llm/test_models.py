@@ -73,6 +73,31 @@ def test_quality_of_unseen_documents(spark):
     assert quality_model.score(documents, None, ["source"]).where("good").count() == 401
 
 
+def test_each_view_learns_from_the_other():
+    # Made-up documents with one of 40 words in each view, half of them good; 40 labels do not show every word.
+    rng = np.random.default_rng(8)
+
+    def documents(count):
+        labels = rng.integers(0, 2, count)
+        return [np.eye(40, dtype=np.float32)[rng.integers(0, 20, count) + 20 * labels] for _ in range(2)], labels
+
+    (views, labels), (pool, _), (fresh, truth) = documents(40), documents(3000), documents(2000)
+    alone = quality_model.co_train(views, labels, [x[:0] for x in pool]).scores(fresh)
+    together = quality_model.co_train(views, labels, pool).scores(fresh)
+    # What a view gains can only come from labels that the other one passed on.
+    for before, after in zip(alone, together):
+        assert np.mean((after >= 0.5) == truth) > max(0.95, np.mean((before >= 0.5) == truth) + 0.02)
+
+
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(9)
+    centres = 4 * rng.standard_normal((40, 16))
+    clustered = centres[rng.integers(0, 40, 4000)] + 0.1 * rng.standard_normal((4000, 16))
+    for vectors, fewest, most in ((clustered, 1, 8), (rng.standard_normal((4000, 16)), 15, 40)):
+        space = vector_search.Space(vectors, np.sqrt((vectors ** 2).sum(1).max()), 40)
+        assert fewest <= space.probes(vectors, 20, 0.98) <= most
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
@@ -91,7 +116,7 @@ def test_nearest_vectors_against_brute_force(spark):
         assert [rank for rank, _, _ in own] == list(range(1, 21))
         assert all(abs(products[v] - score) < 1e-9 for _, v, score in own)
         hits += len({v for _, v, _ in own} & set(expected.tolist()))
-    assert hits / (150 * 20) >= 0.9
+    assert hits / (150 * 20) >= 0.95
     few = spark.createDataFrame(rows[:5], "vec_id long, embedding array<double>")
     assert vector_search.nearest_vectors(few, few).count() == 20
     assert vector_search.nearest_vectors(few.limit(0), few).count() == 0

@@ -9,8 +9,9 @@ candidate is abandoned as soon as a hypothesis test on its partial distance says
 that it will not reach the nearest ones. What survives is ranked by the exact
 inner product of the original vectors.
 
-Embeddings may hardly cluster, so a large share of the lists is probed by
-default; tests measure the recall against brute force.
+How many lists a query probes is measured on the sample: enough that they hold
+the wanted share of the nearest vectors. Embeddings that cluster well need few
+lists, others most of them; tests measure the recall against brute force.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from tickerflow.llm.tables import kept
 SAMPLE = 10_000  # vectors that the centres are fitted on
 VECTORS_PER_LIST = 4000
 MOST_LISTS = 1024
-PROBED = 0.75  # share of the lists that each query probes
+RECALL = 0.98  # share of the nearest vectors that the probed lists hold
+TRIALS = 500  # queries of the sample that this share is measured on
 BLOCK = 4096  # candidates in one block of a list
 QUERIES = 1024  # queries that meet a block at once
 HELD = 50_000  # queries whose best vectors a task holds before it passes them on
@@ -67,6 +69,19 @@ class Space:
         """The lists from nearest to farthest of each point."""
         return self._distances(points, self.centres).argsort(1, kind="stable")
 
+    def probes(self, sample: np.ndarray, k: int, recall: float, seed: int = 7) -> int:
+        """How many lists queries must probe to meet ``recall`` of their ``k`` nearest vectors in ``sample``."""
+        k = min(k, len(sample) - 1)
+        if k < 1:
+            return len(self.centres)
+        chosen = np.random.default_rng(seed).choice(len(sample), min(TRIALS, len(sample)), replace=False)
+        products = sample[chosen] @ sample.T
+        products[np.arange(len(chosen)), chosen] = -np.inf
+        nearest = np.argpartition(-products, k - 1, axis=1)[:, :k]
+        turn = self.lists(self.place(sample[chosen], query=True)).argsort(1)
+        own = self.lists(self.place(sample))[:, 0]
+        return int(np.quantile(np.take_along_axis(turn, own[nearest], axis=1), recall, method="higher")) + 1
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
@@ -101,10 +116,12 @@ def scan_block(queries: np.ndarray, points: np.ndarray, k: int) -> list[np.ndarr
     return np.split(place, np.searchsorted(row, np.arange(1, len(queries))))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed: float = PROBED,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL,
                     lists: int | None = None) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, itself excluded.
 
+    The lists that a query probes hold about ``recall`` of its nearest vectors.
+
     Both frames have vec_id and embedding (an array of numbers). Returns
     query_id, rank (from 1), vec_id and score, the inner product of the original
     vectors in double precision; ties go to the smaller vec_id, and fewer
@@ -133,8 +150,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
     sample = rows.sample(min(1.0, 1.2 * SAMPLE / sizes["n"]), seed=5).limit(SAMPLE).toArrow()
     if not len(sample):
         sample = rows.limit(SAMPLE).toArrow()
-    space = Space(_matrix(sample.column("embedding").combine_chunks()), sizes["longest"],
-                  lists or min(MOST_LISTS, -(-sizes["n"] // VECTORS_PER_LIST)))
+    known = _matrix(sample.column("embedding").combine_chunks())
+    space = Space(known, sizes["longest"], lists or min(MOST_LISTS, -(-sizes["n"] // VECTORS_PER_LIST)))
+    # In a sample of a table the nearest vectors are as much fewer as the sample is smaller.
+    probes = space.probes(known, -(-k * len(known) // sizes["n"]), recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,16 +173,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
         for batch in batches:
             if len(batch):
                 order = space.lists(space.place(_matrix(batch.column("embedding")), query=True))
-                # Lists until the share is probed and k candidates beside the query are among them.
+                # Lists until enough are probed and k candidates beside the query are among them.
                 enough = (np.cumsum(filled[order], axis=1) <= k).sum(1) + 1
-                count = np.minimum(np.maximum(enough, int(np.ceil(probed * order.shape[1]))), order.shape[1])
+                count = np.minimum(np.maximum(enough, probes), order.shape[1])
                 row = np.repeat(np.arange(len(batch)), count)
                 chosen = order[np.arange(order.shape[1]) < count[:, None]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(chosen.astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)],
                     ["list", "vec_id", "embedding"])
 
-    probes = (usable(queries).where(right_size).withColumn("vec_id", F.col("vec_id").cast("long"))
+    asked = (usable(queries).where(right_size).withColumn("vec_id", F.col("vec_id").cast("long"))
               .mapInArrow(probe, f"list int, {kind}"))
 
     def blocks(frame: DataFrame, parts: Column, name: str) -> DataFrame:
@@ -179,9 +198,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for i in range(len(batch)):
-                asked, near = (batch.column(name)[i].values for name in ("queries", "vectors"))
-                asked_ids, ids = (x.field("vec_id").to_numpy() for x in (asked, near))
-                wanted, given = (_matrix(x.field("embedding")) for x in (asked, near))
+                both = [batch.column(name)[i].values for name in ("queries", "vectors")]
+                asked_ids, ids = (x.field("vec_id").to_numpy() for x in both)
+                wanted, given = (_matrix(x.field("embedding")) for x in both)
                 found = scan_block(space.place(wanted, query=True), space.place(given), k + 1)
                 for query_id, query, places in zip(asked_ids.tolist(), wanted, found):
                     places = places[ids[places] != query_id]
@@ -203,7 +222,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probed:
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries, ids, products)],
                                           ["query_id", "vec_id", "score"])
 
-    met = blocks(probes, query_parts, "queries").join(blocks(placed, list_parts, "vectors"), "list")
+    met = blocks(asked, query_parts, "queries").join(blocks(placed, list_parts, "vectors"), "list")
     pairs = met.select("queries", "vectors").mapInArrow(scan, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
