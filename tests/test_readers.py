@@ -1,11 +1,14 @@
 """Edge inputs of the JSON, number and message readers, and plans without company joins."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickerflow.functions import json as J
 from tickerflow.functions import numbers as N
 from tickerflow.plans import quotes
+from tickerflow.sources.snapshots import scan_snapshot_files, type_raw_quotes
 from tickerflow.streaming.sources import message_id
 
 
@@ -42,3 +45,19 @@ def test_no_company_join_where_no_company_column_is_used(spark, sf0001, job):
 def test_repeated_json_key_keeps_the_last_value(spark):
     row = spark.createDataFrame([('[{"title": "a", "title": "b"}]',)], "t string")
     assert row.select(J.field(J.single_array(F.col("t")), "$[0].title").alias("title")).first().title == "b"
+
+
+def test_snapshot_files_with_drifting_types(spark, tmp_path):
+    kinds = {"number": pa.array([1.5, None]), "whole": pa.array([7, 8]), "text": pa.array(["2.5", "n/a"]),
+             "none": pa.nulls(2), "short": pa.array([0.5, 1], pa.float32()),
+             "coded": pa.array(["3", "x"]).dictionary_encode()}
+    for name, values in kinds.items():
+        pq.write_table(pa.table({"refPrice": values, "other": [[1], []]}), tmp_path / f"{name}.parquet")
+    pq.write_table(pa.table({"other": ["a", "b"]}), tmp_path / "absent.parquet")
+    pq.write_table(pa.table({"refPrice": pa.array([], pa.int32())}), tmp_path / "empty.parquet")
+    found = type_raw_quotes(scan_snapshot_files(spark, str(tmp_path)))
+    prices: dict = {}
+    for path, price in found.select("path", "refPrice").collect():
+        prices.setdefault(path.rsplit("/", 1)[1].removesuffix(".parquet"), []).append(price)
+    assert prices == {"number": [1.5, None], "whole": [7, 8], "text": [2.5, None], "none": [None, None],
+                      "short": [0.5, 1], "coded": [3, None], "absent": [None, None]}
