@@ -52,8 +52,8 @@ def raw_articles(polls: DataFrame, pages: DataFrame) -> DataFrame:
     return assemble(feed_items(polls), latest_pages(pages))
 
 
-def assemble(items: DataFrame, page_text: DataFrame) -> DataFrame:
-    """Raw article records from parsed feed items and per-URL page text."""
+def assemble(items: DataFrame, page_text: DataFrame, *more: str) -> DataFrame:
+    """Raw article records from parsed feed items and per-URL page text, with ``more`` columns of the items."""
     joined = items.join(page_text, F.col("item_link") == F.col("url"), "left")
     return joined.select(
         "poll_id", "item_pos",
@@ -61,15 +61,18 @@ def assemble(items: DataFrame, page_text: DataFrame) -> DataFrame:
         F.col("item_description").alias("description"), F.col("item_guid").alias("guid"),
         F.col("item_link").alias("link"),
         F.coalesce("item_source", "feed_name").alias("source"),
-        F.col("item_title").alias("title"), F.col("item_pubDate").alias("pubDate"))
+        F.col("item_title").alias("title"), F.col("item_pubDate").alias("pubDate"), *more)
 
 
-def article_batches(raw: DataFrame, order_by: str = "item_pos") -> DataFrame:
-    """One JSON-array message value per poll, items in feed order (the crawler's publish form)."""
+def article_batches(raw: DataFrame, *more: str) -> DataFrame:
+    """One JSON-array message value per poll, items in feed order (the crawler's publish form).
+
+    ``more`` names columns that are the same in all records of a poll and stay beside its message.
+    """
     fields = ["content", "source", "title", "description", "pubDate", "link", "guid"]
-    packed = (raw.groupBy("poll_id")
-              .agg(F.array_sort(F.collect_list(F.struct(order_by, F.struct(*fields).alias("a")))).alias("items")))
-    return packed.select("poll_id", F.to_json(F.transform("items", lambda s: s["a"])).alias("value"))
+    packed = (raw.groupBy("poll_id", *more)
+              .agg(F.array_sort(F.collect_list(F.struct("item_pos", F.struct(*fields).alias("a")))).alias("items")))
+    return packed.select("poll_id", *more, F.to_json(F.transform("items", lambda s: s["a"])).alias("value"))
 
 
 def item_lifecycle(polls: DataFrame) -> DataFrame:
