@@ -72,7 +72,8 @@ class FeedArticleStream:
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         polls = rows.where(F.col("kind") == "poll").select(*RSS_POLLS.fieldNames())
         pages = rows.where((F.col("kind") == "page") & (F.col("status") == 200))
-        date = F.coalesce(F.to_date("fetched_at"), F.lit("1970-01-01").cast("date"))
+        # The UTC date, whatever the session's time zone.
+        date = F.date_from_unix_date(F.coalesce(F.floor(F.unix_seconds("fetched_at") / 86400), F.lit(0)).cast("int"))
         overwrite_partitions(FD.feed_items(polls).withColumn(DATE, date).withColumn(BATCH, F.lit(batch_id).cast("long")),
                              self.path("items"), [DATE, BATCH])
         items = read_or_empty(self.spark, self.path("items"), _ITEMS).where(F.col(BATCH) <= batch_id)
