@@ -19,6 +19,7 @@ from tickerflow.schemas import CLEAN_QUOTE_NAMES
 from tickerflow.sinks import clean_store
 from tickerflow.sinks import jobs as K
 from tickerflow.sinks.files import documents_with_ids, publish_messages
+from tickerflow.sinks.search import documents_of, send_documents
 from tickerflow.sources.tables import read_table
 
 
@@ -114,3 +115,28 @@ def test_archive_mentions_have_unique_ids(spark, odd):
     mentions = archive_mentions(tagged)
     tokens = sum(len(row.tag.split()) for row in tagged.select("tag").collect())
     assert mentions.count() == mentions.select("mention_id").distinct().count() == tokens > 0
+
+
+def test_a_load_that_broke_off_is_sent_again_without_doubling_documents(spark, tmp_path):
+    index, broke_off = tmp_path / "index", tmp_path / "broke-off"
+    index.mkdir()
+
+    def transport(name, documents):
+        # A made-up index that fails once, after it has stored some documents.
+        if any(index.iterdir()) and not broke_off.exists():
+            broke_off.touch()
+            raise ConnectionError("the index is away")
+        for doc_id, body in documents:
+            (index / f"{name}-{doc_id}").write_text(body)
+        return {doc_id: "too old" for doc_id, _ in documents if doc_id == "7"}
+
+    rows = spark.range(100).select(F.col("id").cast("string").alias("key"), (F.col("id") * 2).alias("price"))
+    documents = documents_of(rows, "board", "key", ["price"])
+    refused = str(tmp_path / "refused")
+    with pytest.raises(Exception, match="the index is away"):
+        send_documents(documents, transport, refused, bulk=5)
+    for _ in range(2):
+        answer = send_documents(documents, transport, refused, bulk=5)
+        assert [tuple(row) for row in answer.collect()] == [("board", "7", "too old")]
+    assert {file.name: json.loads(file.read_text()) for file in index.iterdir()} == {
+        f"board-{i}": {"price": 2 * i} for i in range(100)}
