@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions import json as J
 from tickerflow.functions import numbers as N
 from tickerflow.plans import quotes
-from tickerflow.sources.snapshots import scan_snapshot_files, type_raw_quotes
+from tickerflow.sources.snapshots import decode_quote_responses, failed_responses, scan_snapshot_files, type_raw_quotes
 from tickerflow.streaming.sources import message_id
 
 
@@ -61,3 +61,17 @@ def test_snapshot_files_with_drifting_types(spark, tmp_path):
         prices.setdefault(path.rsplit("/", 1)[1].removesuffix(".parquet"), []).append(price)
     assert prices == {"number": [1.5, None], "whole": [7, 8], "text": [2.5, None], "none": [None, None],
                       "short": [0.5, 1], "coded": [3, None], "absent": [None, None]}
+
+
+def test_each_response_body_is_parsed_once(spark):
+    # Made-up responses: a good one, one cut short, one with text after it, one refused.
+    body = '{"data":{"stockRealtimes":[{"stockSymbol":"AAAA","refPrice":1.5},{"refPrice":"x"}]}}'
+    rows = [(200, body), (200, body[:-1]), (200, body + "]"), (502, body), (200, '{"data":{"stockRealtimes":[]}}')]
+    responses = spark.createDataFrame(rows, "status int, body string").selectExpr(
+        "'hose' request_exchange", "'03-04-2024-02-00-00' snapshot_stamp", "timestamp_seconds(0) fetched_at", "*")
+    decoded = decode_quote_responses(responses)
+    assert [(r.stockSymbol, r.refPrice) for r in decoded.collect()] == [("AAAA", "1.5"), (None, "x")]
+    assert [(r.status, r.body) for r in failed_responses(responses).collect()] == rows[1:4]
+    folder = responses.repartition("body")  # keeps the optimizer from computing these few rows itself
+    plan = decode_quote_responses(folder)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1
