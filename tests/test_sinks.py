@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from tickerflow.operators.configs import POINTER_TOPIC, accepted_configs, decode
 from tickerflow.operators.news import archive_mentions
 from tickerflow.operators.quotes import SNAPSHOT_KEY, clean_quotes
 from tickerflow.plans import board, feeds, news, quotes
-from tickerflow.schemas import CLEAN_QUOTE_NAMES
+from tickerflow.schemas import BOARD_SNAPSHOTS, CLEAN_QUOTE_NAMES, COMPANY_PROFILES
 from tickerflow.sinks import clean_store
 from tickerflow.sinks import jobs as K
 from tickerflow.sinks.files import documents_with_ids, publish_messages
@@ -140,3 +141,17 @@ def test_a_load_that_broke_off_is_sent_again_without_doubling_documents(spark, t
         assert [tuple(row) for row in answer.collect()] == [("board", "7", "too old")]
     assert {file.name: json.loads(file.read_text()) for file in index.iterdir()} == {
         f"board-{i}": {"price": 2 * i} for i in range(100)}
+
+
+def test_late_rows_add_one_file_to_their_day(spark, tmp_path):
+    landed = datetime(2024, 3, 6, 3)
+    rows = [{"request_exchange": "hose", "snapshot_stamp": f"03-04-2024-02-{minute:02d}-00", "stockSymbol": "AAAA",
+             "fetched_at": datetime(2024, 3, 4, 2, minute), "landed_at": landed} for minute in range(40)]
+    board_rows = spark.createDataFrame([tuple(r.get(c) for c in BOARD_SNAPSHOTS.names) for r in rows], BOARD_SNAPSHOTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as when there are many rows
+    try:
+        clean_store.load_landed_day(board_rows, spark.createDataFrame([], COMPANY_PROFILES), date(2024, 3, 6), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for store in (clean_store.raw_store(spark, str(tmp_path)), clean_store.clean_store(spark, str(tmp_path))):
+        assert [(r.n_snapshots, r.n_rows, r.n_files) for r in store.days().collect()] == [(40, 40, 1)]
