@@ -155,3 +155,10 @@ def test_late_rows_add_one_file_to_their_day(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for store in (clean_store.raw_store(spark, str(tmp_path)), clean_store.clean_store(spark, str(tmp_path))):
         assert [(r.n_snapshots, r.n_rows, r.n_files) for r in store.days().collect()] == [(40, 40, 1)]
+
+
+def test_stored_documents_are_compressed(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(quotes, "state_folder", lambda *_: str(tmp_path))
+    rows = quotes.store_clean_quotes(spark, sf0001).count()
+    assert spark.read.json(str(tmp_path / "documents")).count() == rows > 0
+    assert all(file.name.endswith(".gz") for file in (tmp_path / "documents").glob("part-*"))
