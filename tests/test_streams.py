@@ -7,6 +7,7 @@ files, then again after the rest has landed.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from pathlib import Path
@@ -20,7 +21,8 @@ from tickerflow.operators.configs import decode_pointers, resolve_pointers
 from tickerflow.operators.market import price_limit_rows
 from tickerflow.operators.quotes import clean_quotes
 from tickerflow.plans import feeds, news, quotes, streams
-from tickerflow.schemas import ARTICLE_COLUMNS, CLEAN_QUOTE_NAMES
+from tickerflow.schemas import (ARTICLE_COLUMNS, BOARD_SNAPSHOTS, BUS_MESSAGES, CLEAN_QUOTE_NAMES, COMPANY_PROFILES,
+                               SOURCE_CONFIGS)
 from tickerflow.sinks.jobs import write_days
 from tickerflow.sources.snapshots import read_landed_snapshots
 from tickerflow.sources.tables import read_table
@@ -102,6 +104,28 @@ def test_board_quote_streams_equal_batch_cleaning(spark, sf001):
     assert rows_of_spark(streams.quote_stream_with_company_refresh(spark, sf001)) == expected
 
 
+def test_a_micro_batch_leaves_one_file_for_each_day(spark, tmp_path):
+    # Made-up quotes: 40 snapshots on each of two days.
+    stamps = [f"03-{day:02d}-2024-03-{minute:02d}-00" for day in (4, 5) for minute in range(40)]
+    at = F.lit("2024-03-04 03:00:00").cast("timestamp")
+    given = {"request_exchange": F.lit("hose"), "snapshot_stamp": F.col("stamp"), "stockSymbol": F.lit("AAA"),
+             "exchange": F.lit("hose"), "matchedPrice": F.lit("10"), "fetched_at": at, "landed_at": at}
+    board = spark.createDataFrame([(stamp,) for stamp in stamps], "stamp string").select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in BOARD_SNAPSHOTS])
+    write_days(board, str(tmp_path / "board"))
+    configs = spark.createDataFrame(
+        [("a", '{"data": "board_quote_api", "source": {"body": {"variables": {"exchange": "hose"}}}}')], SOURCE_CONFIGS)
+    messages = spark.createDataFrame([(i, "crawl_data", None, bytearray(json.dumps(
+        {"data_dir": "d", "config_dir": "a", "time_stamp": stamp}).encode())) for i, stamp in enumerate(stamps)], BUS_MESSAGES)
+    job = SQ.BoardQuoteStream(spark, str(tmp_path / "state"), str(tmp_path / "board"),
+                              spark.createDataFrame([], COMPANY_PROFILES), configs)
+    job(messages, 0)
+    assert SQ.stored_clean_quotes(spark, str(tmp_path / "state")).count() == len(stamps)
+    for name in ("clean", "documents"):
+        files = list((tmp_path / "state" / name).rglob("part-*"))
+        assert len(files) == len({path.parent for path in files}) == 2
+
+
 def test_quote_stream_with_refresh_survives_restart(spark, sf001, tmp_path):
     landing = tmp_path / "in"
     landing.mkdir()
