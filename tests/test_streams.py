@@ -30,6 +30,7 @@ from tickerflow.streaming import articles as SA
 from tickerflow.streaming import board as SB
 from tickerflow.streaming import feeds as SF
 from tickerflow.streaming import quotes as SQ
+from tickerflow.streaming.sources import run_available, table_stream
 
 
 def split_table(src: str, name: str, dest: Path, order: str, parts: int) -> list[Path]:
@@ -55,6 +56,15 @@ def landing_with(src: str, tmp: Path, names: list[str]) -> Path:
     return folder
 
 
+def test_a_table_in_a_folder_of_files_is_streamed_whole(spark, tmp_path):
+    rows = [(i, "heartbeat", None, None) for i in range(30)]
+    spark.createDataFrame(rows, BUS_MESSAGES).repartition(3).write.parquet(str(tmp_path / "in" / "bus_messages.parquet"))
+    seen = []
+    run_available(table_stream(spark, str(tmp_path / "in"), "bus_messages"),
+                  lambda batch, _: seen.extend(row.msg_id for row in batch.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(seen) == list(range(30))
+
+
 def test_article_stream_equals_batch_ingest(spark, sf001):
     assert rows_of_spark(streams.article_stream(spark, sf001)) == rows_of_spark(news.article_ingest(spark, sf001))
 

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from tickerflow.functions import text as X
 from tickerflow.operators import feeds as FD
-from tickerflow.schemas import ARTICLE_PAGES, RSS_POLLS
+from tickerflow.schemas import RSS_POLLS
 from tickerflow.sinks.files import overwrite_partitions, read_or_empty
 from tickerflow.sinks.stores import KeyedStore
-from tickerflow.streaming.sources import run_available
+from tickerflow.streaming.sources import run_available, table_stream
 
 BATCH = "batch_id"
 DATE = "poll_date"
@@ -38,13 +38,10 @@ _RECORDS = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("
 
 def crawl_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Polls and pages of ``landing`` as one stream of tagged rows (kind 'poll' or 'page')."""
-    def reader(name, schema):
-        r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-        return (r.option("maxFilesPerTrigger", max_files) if max_files else r).parquet(landing)
-    polls = reader("rss_polls", RSS_POLLS).select(
+    polls = table_stream(spark, landing, "rss_polls", max_files).select(
         F.lit("poll").alias("kind"), "poll_id", "feed_url", "fetched_at", "status", "body",
         F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
-    pages = reader("article_pages", ARTICLE_PAGES).select(
+    pages = table_stream(spark, landing, "article_pages", max_files).select(
         F.lit("page").alias("kind"), F.lit(None).cast("bigint").alias("poll_id"),
         F.lit(None).cast("string").alias("feed_url"), "fetched_at", "status",
         F.lit(None).cast("string").alias("body"), "url", "html")
