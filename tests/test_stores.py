@@ -94,3 +94,24 @@ def test_json_texts_with_more_than_one_document_are_rejected(spark):
     assert [r.config_dir for r in parse_configs(frame).where("accepted").collect()] == ["7"]
     arrays = spark.createDataFrame([(t,) for t in ['[1],0]', '[0],[1]', '[1,2] x', '[1]']], "t string")
     assert [r.t for r in arrays.where(J.single_array(F.col("t")).isNotNull()).collect()] == ["[1]"]
+
+
+def test_small_files_are_written_where_the_store_finds_them(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), ROWS)
+    # Made-up exchanges whose names need care in a path.
+    rows = [(exchange, f"03-04-2024-02-{minute:02d}-00", minute) for exchange in ("a/b=c %41", "sàn", "") for minute in range(5)]
+    store.land(snapshots(spark, *rows, rows[0]), file=F.col("n"))
+    assert sorted(r.n for r in store.read().collect()) == sorted([r[2] for r in rows] + [0])
+    assert {r.request_exchange for r in store.read().collect()} == {"a/b=c %41", "sàn", None}
+    assert [(r.n_snapshots, r.n_rows, r.n_files) for r in store.days().orderBy(F.desc("n_rows")).collect()] == [
+        (5, 6, 5), (5, 5, 5), (5, 5, 5)]
+
+
+def test_replaced_loads_are_not_opened(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), ROWS)
+    for _ in range(2):
+        store.land(snapshots(spark, ("hose", "03-04-2024-02-00-00", 1), ("hose", "03-04-2024-02-01-00", 2)), file=F.col("n"))
+    opened = lambda: sum("/data/" in file for file in store.read().inputFiles())
+    assert opened() == 2
+    store.merge_days(100)
+    assert opened() == 1 and store.days().first().n_rows == 2
