@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickerflow.functions import json as J
 from tickerflow.functions import numbers as N
 from tickerflow.plans import quotes
-from tickerflow.sources.snapshots import decode_quote_responses, failed_responses, scan_snapshot_files, type_raw_quotes
+from tickerflow.sources.snapshots import (decode_quote_responses, failed_responses, joined, scan_snapshot_files,
+                                          type_raw_quotes)
 from tickerflow.streaming.sources import message_id
 
 
@@ -75,3 +76,12 @@ def test_each_response_body_is_parsed_once(spark):
     folder = responses.repartition("body")  # keeps the optimizer from computing these few rows itself
     plan = decode_quote_responses(folder)._jdf.queryExecution().optimizedPlan().toString().lower()
     assert plan.count("parsejson") == 1
+
+
+def test_rows_of_small_files_are_passed_on_together():
+    sizes = [2, 3, 1, 12, 0, 4, 5, 2]
+    files = [pa.RecordBatch.from_pydict({"n": pa.array([i] * size, pa.int64())}) for i, size in enumerate(sizes)]
+    batches = list(joined(iter(files), most=10))
+    assert [len(batch) for batch in batches] == [6, 12, 9, 2]
+    assert [n for batch in batches for n in batch["n"].to_pylist()] == [i for i, size in enumerate(sizes) for _ in range(size)]
+    assert list(joined(iter([]))) == []
